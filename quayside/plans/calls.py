@@ -215,3 +215,15 @@ def port_target_encoding(spark: SparkSession, folder: str, width: int = 12) -> D
     out = tests.join(stats, ["test_month", "DUE_LAST_PORT"], "left")
     return out.select("test_month", "call_id", "arrival_delay_mean", "arrival_delay_std", "arrival_delay_median",
                       "arrival_delay_count")
+
+
+def delay_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    from quayside.operators.history import delay_history
+    calls = read_table(spark, folder, "port_calls")
+    return delay_history(calls, "call_id", "ARRIVED_ARRIVAL_TIME", "ARRIVAL_DELAY")
+
+
+def lagged_day_features(spark: SparkSession, folder: str) -> DataFrame:
+    from quayside.operators.history import lagged_days
+    calls = read_table(spark, folder, "port_calls")
+    return lagged_days(calls, "call_id", "ARRIVED_ARRIVAL_TIME", "ARRIVAL_DELAY")
