@@ -42,3 +42,28 @@ def shared_work_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", path)
         return path
     raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``quayside`` importable on Python workers (once per session).
+
+    Jobs that run Python on executors (Arrow-batched helpers, grouped fits) call this;
+    it zips the installed package and registers it with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    import quayside
+
+    if spark.conf.get("quayside.package.shipped", "false") == "true":
+        return
+    root = os.path.dirname(os.path.abspath(quayside.__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="quayside-pkg-"), "quayside.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("quayside", os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set("quayside.package.shipped", "true")
