@@ -27,7 +27,7 @@ def group_quantiles(
     """Per group of ``keys``: n and the quantiles ``probs`` of ``value`` (nulls ignored).
 
     Linear interpolation between order statistics: with h = (n - 1) p, the result is
-    x[floor h] + (h - floor h) (x[ceil h] - x[floor h]).  Null keys form their own group.
+    x[floor h] + (h - floor h) (x[ceil h] - x[floor h]) (see ``lerp``).  Null keys form their own group.
     Groups without a non-null value are absent.
     """
     names = names or [f"q{int(round(p * 100))}" for p in probs]
@@ -105,13 +105,30 @@ def group_quantiles(
         F.max(F.when(F.col("_before") <= F.col("rl"), F.col("_v"))).alias("xl"),
         F.max(F.when(F.col("_before") <= F.col("rh"), F.col("_v"))).alias("xh"),
         F.first("fr").alias("fr"),
-    ).withColumn("q", F.col("xl") + F.col("fr") * (F.col("xh") - F.col("xl")))
+    ).withColumn("q", lerp(F.col("xl"), F.col("xh"), F.col("fr")))
     return per_prob.groupBy(*keys).agg(
         F.first("_n").cast("long").alias("n"),
         *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(names[i]) for i in range(len(probs))],
     )
 
 
-def small_group_percentile(value: str, p: float) -> F.Column:
-    """Exact percentile for groups bounded by construction (one day, one plan)."""
-    return F.percentile(F.col(value), F.lit(float(p)))
+def lerp(a: F.Column, b: F.Column, t: F.Column) -> F.Column:
+    """a + t (b - a), computed from the nearer end (b - (1 - t)(b - a) when t >= 0.5),
+    the usual linear-interpolation rule for quantiles."""
+    d = b - a
+    return F.when(t >= 0.5, b - d * (F.lit(1.0) - t)).otherwise(a + d * t)
+
+
+def sorted_values(value: str) -> F.Column:
+    """The group's non-null values in ascending order, for groups bounded by construction
+    (one plan, one day's vessels); use with ``quantile_of``."""
+    return F.array_sort(F.collect_list(F.col(value)))
+
+
+def quantile_of(values: F.Column, p: float) -> F.Column:
+    """Linear interpolation x[lo] + (h - lo)(x[hi] - x[lo]) with h = (n - 1) p on a sorted array."""
+    n = F.size(values)
+    h = (n - 1).cast("double") * F.lit(float(p))
+    lo, hi = F.floor(h).cast("int"), F.ceil(h).cast("int")
+    a, b = F.element_at(values, lo + 1), F.element_at(values, hi + 1)
+    return F.when(n > 0, lerp(a, b, h - lo))

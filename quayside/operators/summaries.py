@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.scalars import round_half_even
 from quayside.operators.common import join_keys
-from quayside.operators.quantiles import group_quantiles
+from quayside.operators.quantiles import group_quantiles, quantile_of, sorted_values
 
 
 def delay_statistics(df: DataFrame, keys: list[str], value: str, prefix: str) -> DataFrame:
@@ -105,13 +105,13 @@ def regression_metrics(df: DataFrame, keys: list[str], y: str, pred: str) -> Dat
 def wait_summary(df: DataFrame, keys: list[str], wait: str, digits: int = 2, with_n: bool = True) -> DataFrame:
     """Mean, max, p75, population std and shares waiting > 0 h and > 1 h per plan.
 
-    Plans are small (one day's vessels), so the exact ``percentile`` aggregate is used.
+    Plans are small (one day's vessels), so the quantile is read from the sorted group.
     """
     w = df.where(F.col(wait).isNotNull())
     agg = w.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("long").alias("n"),
         F.avg(wait).alias("mean_wait"), F.max(wait).alias("max_wait"),
-        F.percentile(F.col(wait), F.lit(0.75)).alias("p75_wait"), F.stddev_pop(wait).alias("std_wait"),
+        quantile_of(sorted_values(wait), 0.75).alias("p75_wait"), F.stddev_pop(wait).alias("std_wait"),
         (F.count_if(F.col(wait) > 0) / F.count(F.lit(1))).alias("share_wait"),
         (F.count_if(F.col(wait) > 1) / F.count(F.lit(1))).alias("share_wait_1h"),
     )
@@ -129,7 +129,8 @@ def wait_tail_risk(df: DataFrame, keys: list[str], wait: str, levels=TAIL_LEVELS
     """
     w = df.where(F.col(wait).isNotNull())
     names = [f"{int(round(c * 100))}" for c in levels]
-    q = w.groupBy(*keys).agg(*[F.percentile(F.col(wait), F.lit(1.0 - c)).alias(f"var_{n}") for c, n in zip(levels, names)])
+    q = w.groupBy(*keys).agg(sorted_values(wait).alias("_s")).select(
+        *keys, *[quantile_of(F.col("_s"), 1.0 - c).alias(f"var_{n}") for c, n in zip(levels, names)])
     t = join_keys(w.select(*keys, F.col(wait).alias("_w")), q, keys)
     cv = t.groupBy(*keys).agg(
         *[F.first(f"var_{n}").alias(f"var_{n}") for n in names],
