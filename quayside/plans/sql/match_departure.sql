@@ -19,5 +19,5 @@ pairs AS (
 SELECT arrival_file, arrival_pos, arg_min(departure_file, (atd, departure_file, departure_pos)) AS departure_file,
        arg_min(departure_pos, (atd, departure_file, departure_pos)) AS departure_pos, min(atd) AS atd,
        date_diff('minute', any_value(ata), min(atd)) / 60.0 AS service_hours,
-       arg_min(last_berth, (atd, departure_file, departure_pos)) AS last_berth
+       arg_min({'v': last_berth}, (atd, departure_file, departure_pos)).v AS last_berth
 FROM pairs GROUP BY arrival_file, arrival_pos

@@ -20,6 +20,6 @@ pairs AS (
   WHERE a.ata IS NOT NULL AND i.t IS NOT NULL)
 SELECT arrival_file, arrival_pos, arg_min(in_port_file, (in_port_file, in_port_pos)) AS in_port_file,
        arg_min(in_port_pos, (in_port_file, in_port_pos)) AS in_port_pos,
-       arg_min(in_port_time, (in_port_file, in_port_pos)) AS in_port_time, arg_min(imo_no, (in_port_file, in_port_pos)) AS imo_no,
-       arg_min(flag, (in_port_file, in_port_pos)) AS flag
+       arg_min({'v': in_port_time}, (in_port_file, in_port_pos)).v AS in_port_time, arg_min({'v': imo_no}, (in_port_file, in_port_pos)).v AS imo_no,
+       arg_min({'v': flag}, (in_port_file, in_port_pos)).v AS flag
 FROM pairs GROUP BY arrival_file, arrival_pos

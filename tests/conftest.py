@@ -35,3 +35,13 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def sf0001(data_root):
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_folder(data_root):
+    path = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    if not os.path.isdir(path):
+        path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no table copy with odd rows next to the test data")
+    return path
