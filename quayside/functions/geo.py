@@ -52,8 +52,9 @@ def with_vincenty_metres(df: DataFrame, lat1: Column, lon1: Column, lat2: Column
         sin_s, cos_s, sig, sin_a, c2a, c2sm = _terms(lam, su1, cu1, su2, cu2)
         c = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
         new = big_l + (1 - c) * f * sin_a * (sig + c * sin_s * (c2sm + c * cos_s * (-1 + 2 * c2sm * c2sm)))
-        done = acc["done"] | (F.abs(new - lam) < tol) | (sin_s == 0)
-        return F.struct(F.when(acc["done"], lam).otherwise(new).alias("lam"), done.alias("done"))
+        step_done = (F.abs(new - lam) < tol) | (sin_s == 0)
+        # once converged the state passes through untouched, so later steps cost nothing
+        return F.when(acc["done"], acc).otherwise(F.struct(new.alias("lam"), step_done.alias("done")))
 
     init = F.struct(big_l.alias("lam"), F.lit(False).alias("done"))
     t = t.withColumn("_gfin", F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), init, step))

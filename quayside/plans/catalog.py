@@ -18,7 +18,7 @@ JOB_NAMES = [
     "port_reliability_deltas", "port_pca_score", "build_day_instances", "pending_instances", "wait_summary",
     "wait_tail_risk", "wait_box_statistics", "wait_density", "delta_bin_summary", "delta_level_summary",
     "rolling_wait_trend", "model_summary", "normalize_to_baseline", "stage_summary", "budget_table",
-    "indicator_trends", "best_model", "route_feed_records", "parse_feed_times", "dedupe_feed_snapshots",
+    "indicator_trends", "best_model", "compare_models", "route_feed_records", "parse_feed_times", "dedupe_feed_snapshots",
     "ingest_feed_files", "match_declared_eta", "match_in_port", "match_departure", "reconcile_port_calls",
     "plan_min_wait", "plan_wait_summary", "plan_robust", "scenario_sweep", "port_baseline_delay",
     "monthly_delay_forecast", "bounded_lad_fit", "lasso_cv_fit", "holdout_evaluation", "monthly_backtest",

@@ -114,3 +114,23 @@ def best_model(spark: SparkSession, folder: str) -> DataFrame:
     ).select("Stage", "Model", "_e.*").where(F.col("v").isNotNull())
     best = long.groupBy("Stage", "indicator").agg(F.min(F.struct("v", "Model")).alias("_b"))
     return best.select("Stage", "indicator", F.col("_b.Model").alias("best_model"), F.col("_b.v").alias("best_value"))
+
+
+def compare_models_table(results: DataFrame, models: list[str] | None = None, keys: tuple[str, ...] = ("instance",)) -> DataFrame:
+    """Per instance, one row per indicator and one column per planner label.
+
+    ``models`` lists the planner columns (the labels found are used when omitted; they
+    are a handful of values, read from a distinct aggregate)."""
+    r = normalized_results(results)
+    means = r.groupBy(*keys, "Model").agg(*[F.avg(c).alias(c) for c in INDICATORS])
+    long = means.select(*keys, "Model", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("indicator"), F.col(c).alias("value")) for c in INDICATORS])).alias("_e")).select(
+        *keys, "Model", "_e.*")
+    if models is None:
+        models = sorted(row[0] for row in r.select("Model").distinct().collect())
+    return long.groupBy(*keys, "indicator").pivot("Model", models).agg(F.first("value"))
+
+
+def compare_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Per instance and indicator, the mean of every planner side by side."""
+    return compare_models_table(read_table(spark, folder, "experiment_results"))
