@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.columns import BASELINE_MODEL, INDICATORS
 from quayside.functions.scalars import normalize_model_label, round_half_even
-from quayside.session import shared_work_dir
+from quayside.session import run_folder
 from quayside.sources.sinks import write_csv_table
 from quayside.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def stage_summary(spark: SparkSession, folder: str, stages: list[int] | None = N
     """The normalised planner summary for a stage selection, also written as a CSV file."""
     stages = stages or [1]
     table = stage_summary_table(_results(spark, folder), stages)
-    path = out or f"{shared_work_dir(spark)}/stage_summary/stage-{stages}.csv"
+    path = out or f"{run_folder(spark, 'stage-summary')}/stage-{'-'.join(map(str, stages))}.csv"
     write_csv_table(table, path, single_file=True)
     return table
 

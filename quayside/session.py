@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,16 @@ def shared_work_dir(spark: SparkSession) -> str:
     raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
 
 
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder name below the shared work folder for one run of a job.
+
+    Only the name is made here; Spark's writers create the folder on whatever file
+    system the shared folder lives on (local, HDFS or an object store), so nothing is
+    created through the driver's local disk and no earlier run's output is replaced.
+    """
+    return f"{shared_work_dir(spark)}/{name}/run-{uuid.uuid4().hex}"
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``quayside`` importable on Python workers (once per session).
 
