@@ -81,8 +81,10 @@ def test_spark_rounds_match_memory(spark):
             rows.append((g, float(rng.normal() * 4 + 1), float(rng.normal() * 50 + 200), lv, float(rng.standard_t(3) * 3)))
     rows.append(("big", None, 1.0, [0], 2.0))                  # null feature: left out
     df = spark.createDataFrame(rows, "g string, x double, gt double, levels array<int>, y double")
-    for tau, bounded in ((0.5, True), (0.8, False)):
-        fit = fit_check_loss(df, ["g"], "y", ["x", "gt"], "levels", tau=tau, bounded=bounded, tol=1e-9)
+    cases = ((0.5, True, 10**9), (0.8, False, 10**9), (0.5, True, 100))
+    for tau, bounded, cells in cases:   # 100 cells: the groups with more rows run as Spark rounds
+        fit = fit_check_loss(df, ["g"], "y", ["x", "gt"], "levels", tau=tau, bounded=bounded, tol=1e-7,
+                             max_cells_in_task=cells)
         got = {r["g"]: r for r in fit.collect()}
         assert set(got) == {"big", "small", "one", None}
         for g in got:
@@ -93,7 +95,7 @@ def test_spark_rounds_match_memory(spark):
                 lo, hi = np.zeros(6), np.r_[np.inf, np.ones(5)]
             else:
                 lo, hi = np.full(6, -np.inf), np.full(6, np.inf)
-            _, loss, _ = fit_rows(Z, y, tau, lo, hi, tol=1e-9)
+            _, loss, _ = fit_rows(Z, y, tau, lo, hi, tol=1e-7)
             assert got[g]["n"] == len(sub)
             assert got[g]["loss"] == pytest.approx(loss, rel=2e-3, abs=1e-6)
             coef = dict(zip(got[g]["idx"], got[g]["coef"]))
