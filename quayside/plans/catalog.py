@@ -21,7 +21,7 @@ JOB_NAMES = [
     "indicator_trends", "best_model", "compare_models", "route_feed_records", "parse_feed_times", "dedupe_feed_snapshots",
     "ingest_feed_files", "match_declared_eta", "match_in_port", "match_departure", "reconcile_port_calls",
     "plan_min_wait", "plan_wait_summary", "plan_robust", "scenario_sweep", "port_baseline_delay",
-    "monthly_delay_forecast", "bounded_lad_fit", "lasso_cv_fit", "holdout_evaluation", "monthly_backtest",
+    "monthly_delay_forecast", "bounded_lad_fit", "lasso_cv_fit", "quantile_regression_fit", "holdout_evaluation", "monthly_backtest",
     "fold_feature_encoding", "eta_calibration", "asymmetric_delay_interval", "position_eta",
     "vessel_attributes_from_pages", "stream_feed_snapshots",
 ]
