@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from quayside.session import ship_package
+
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = None, upper_headers: bool = False) -> DataFrame:
     """CSV with a header and quoted commas.  With ``upper_headers`` the header names are
@@ -56,6 +58,7 @@ def read_zip_members(spark: SparkSession, path: str, glob: str = "*.zip") -> Dat
     base name).  Archives are read with the binaryFile source and opened on executors; an
     unreadable archive gives one row with null member and content."""
     blobs = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
+    ship_package(blobs.sparkSession)
     return blobs.mapInArrow(_unzip, MEMBER_SCHEMA)
 
 
