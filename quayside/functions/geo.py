@@ -1,9 +1,9 @@
 """Ellipsoidal (WGS-84) distances as native column expressions.
 
 Vincenty's inverse formula iterates on the longitude difference on the auxiliary
-sphere.  The iteration is a fixed-length ``aggregate`` over an array, so it runs inside
-generated code with no Python.  A pair that has not converged after the last step
-(nearly antipodal points) gives null.
+sphere.  The first steps are unrolled as plain projections; the few rows still moving
+after them (nearly antipodal points) continue in a fixed-length ``aggregate`` over an
+array.  No Python runs.  A pair that has not converged after the last step gives null.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def _terms(lam: Column, su1, cu1, su2, cu2):
 
 
 def with_vincenty_metres(df: DataFrame, lat1: Column, lon1: Column, lat2: Column, lon2: Column, name: str,
-                         iterations: int = 200, tol: float = 1e-12) -> DataFrame:
+                         iterations: int = 200, tol: float = 1e-12, unrolled: int = 12) -> DataFrame:
     """Add the geodesic distance in metres as ``name`` (null when not converged).
 
     Intermediate values are materialised as columns so that the iteration result is
@@ -47,17 +47,31 @@ def with_vincenty_metres(df: DataFrame, lat1: Column, lon1: Column, lat2: Column
                   F.sin(u2).alias("_gsu2"), F.cos(u2).alias("_gcu2"))
     big_l, su1, cu1, su2, cu2 = (F.col(c) for c in ("_gL", "_gsu1", "_gcu1", "_gsu2", "_gcu2"))
 
-    def step(acc, _):
-        lam = acc["lam"]
+    def advance(lam: Column) -> tuple[Column, Column]:
         sin_s, cos_s, sig, sin_a, c2a, c2sm = _terms(lam, su1, cu1, su2, cu2)
         c = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
         new = big_l + (1 - c) * f * sin_a * (sig + c * sin_s * (c2sm + c * cos_s * (-1 + 2 * c2sm * c2sm)))
-        step_done = (F.abs(new - lam) < tol) | (sin_s == 0)
+        return new, (F.abs(new - lam) < tol) | (sin_s == 0)
+
+    def step(acc, _):
+        new, step_done = advance(acc["lam"])
         # once converged the state passes through untouched, so later steps cost nothing
         return F.when(acc["done"], acc).otherwise(F.struct(new.alias("lam"), step_done.alias("done")))
 
+    # The first ``unrolled`` steps are plain projections (generated code); the rare rows
+    # still moving after them continue in the array loop, from the start, with the same
+    # steps and stopping rule, so every row gets the same value either way.
+    unrolled = min(unrolled, iterations)
+    t = t.withColumn("_glam", big_l).withColumn("_gdone", F.lit(False))
+    for _ in range(unrolled):
+        new, step_done = advance(F.col("_glam"))
+        t = t.select(*[c for c in t.columns if c not in ("_glam", "_gdone")],
+                     F.when(F.col("_gdone"), F.col("_glam")).otherwise(new).alias("_glam"),
+                     (F.col("_gdone") | step_done).alias("_gdone"))
     init = F.struct(big_l.alias("lam"), F.lit(False).alias("done"))
-    t = t.withColumn("_gfin", F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), init, step))
+    slow = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), init, step)
+    t = t.withColumn("_gfin", F.when(F.col("_gdone"), F.struct(F.col("_glam").alias("lam"), F.lit(True).alias("done")))
+                     .otherwise(slow))
     t = t.withColumn("_glam", F.col("_gfin.lam")).withColumn("_gdone", F.col("_gfin.done"))
     sin_s, cos_s, sig, sin_a, c2a, c2sm = _terms(F.col("_glam"), su1, cu1, su2, cu2)
     t = t.select("*", sin_s.alias("_gss"), cos_s.alias("_gcs"), sig.alias("_gsig"), c2a.alias("_gc2a"),
