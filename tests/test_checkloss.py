@@ -104,3 +104,16 @@ def test_spark_rounds_match_memory(spark):
         scored = score_check_loss(df.where("x is not null"), fit, ["g"], ["x", "gt"], "levels")
         total = scored.selectExpr(f"sum((y - pred) * ({tau} - if(y < pred, 1, 0)))").first()[0]
         assert total == pytest.approx(sum(r["loss"] for r in got.values()), rel=1e-9, abs=1e-9)
+
+
+def test_spark_rounds_unbounded_quantile(spark):
+    rng = np.random.default_rng(11)
+    n = 40
+    x = rng.normal(size=n) * 3
+    y = 1.5 * x + rng.standard_t(3, size=n) * 2
+    df = spark.createDataFrame([("g", float(a), float(b)) for a, b in zip(x, y)], "g string, x double, y double")
+    fit = fit_check_loss(df, ["g"], "y", ["x"], tau=0.8, tol=1e-7, max_cells_in_task=1).first()
+    _, loss, _ = fit_rows(np.column_stack([np.ones(n), x]), y, 0.8, np.full(2, -np.inf), np.full(2, np.inf), tol=1e-7)
+    assert fit["loss"] == pytest.approx(loss, rel=2e-3)
+    assert fit["loss"] <= brute_force(np.column_stack([np.ones(n), x]), y, 0.8, np.full(2, -np.inf),
+                                      np.full(2, np.inf)) * (1 + 1e-2)
