@@ -94,15 +94,15 @@ def slot_blocks(quotas: DataFrame, shard_slots: int = SHARD_SLOTS) -> DataFrame:
 
 def mix_sources(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-    block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS, repeats: int = MAX_REPEATS,
+    block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS, repeats: int = MAX_REPEATS, keep: tuple[str, ...] = (),
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Draw a mix as large as ``docs`` in which every source has its target share.
 
     The documents of a source, laid end to end, are cut into blocks of ``block_words``
     words.  Every slot of the mix takes one block.  Returns three tables:
 
-    * the mix: ``id``, ``text_key``, ``source``, ``shard``, ``slot``, ``start`` (word of the
-      document) and ``text``, one row per piece of a document in a slot;
+    * the mix: ``id``, ``text_key``, ``source``, the columns of ``keep``, ``shard``, ``slot``,
+      ``start`` (word of the document) and ``text``, one row per piece of a document in a slot;
     * ``sizes``: ``id``, ``source``, ``size`` in words of every document;
     * the quotas of ``source_quotas``.
 
@@ -110,7 +110,7 @@ def mix_sources(
     more than ``repeats`` times.  Documents without words and null texts are never taken.
     Rows equal in id and text are one document.  The same input gives the same mix.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), text_of(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), text_of(text_col).alias("text"), *keep)
     rows = rows.withColumn("text_key", F.xxhash64("text"))
     sizes = saved(rows.select("id", "source", "text_key", word_count(F.col("text")).alias("size")))
     quotas = saved(source_quotas(sizes, block_words, repeats))
@@ -145,9 +145,9 @@ def mix_sources(
         rows.join(taken, F.col("id").eqNullSafe(F.col("taken_id")) & (F.col("text_key") == F.col("taken_key")))
         .dropDuplicates(["id", "text_key"])
         .withColumn("words", F.regexp_extract_all("text", F.lit(PIECE), F.lit(0)))
-        .select("id", "text_key", "source", "words", F.explode("taken").alias("one"))
+        .select("id", "text_key", "source", *keep, "words", F.explode("taken").alias("one"))
         .select(
-            "id", "text_key", "source", "one.shard", "one.slot", "one.start",
+            "id", "text_key", "source", *keep, "one.shard", "one.slot", "one.start",
             F.array_join(F.slice("words", F.col("one.start").cast("int") + 1, F.col("one.words").cast("int")), "").alias("text"),
         )
     )

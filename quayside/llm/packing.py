@@ -176,7 +176,7 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = parts.select("length", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("base"))
-    within = Window.partitionBy("length", "part").orderBy("id", "piece")
+    within = Window.partitionBy("length", "part").orderBy(*pieces.columns)
     numbered = (
         cut.where("length > 0").withColumn("inside", F.row_number().over(within) - 1).join(bases, ["length", "part"])
         .select(*pieces.columns, (F.col("base") + F.col("inside")).cast("long").alias("number"))
