@@ -27,7 +27,7 @@ CLASSES = 7
 #: Words' worth of weight that a text's expected words have against those it has used.
 CONCENTRATION = 1600.0
 #: Words that a worker counts or segments at a time.
-CHUNK = 20_000
+CHUNK = 5_000
 END = b"\n"
 
 
@@ -78,10 +78,13 @@ def piece_trie(path: str | None = None) -> Pieces:
     return _pieces[path]
 
 
-def lattice(words: list[bytes], kinds: np.ndarray, scores: np.ndarray, trie: Pieces, expected: np.ndarray | None = None) -> np.ndarray:
+def lattice(
+    words: list[bytes], scores: np.ndarray, trie: Pieces, kinds: np.ndarray | None = None, expected: np.ndarray | None = None,
+) -> np.ndarray:
     """Log-probability of each word, summed over all ways to cut it into pieces.
 
-    ``scores[kind, piece]`` are log-probabilities.  The forward recursion runs over the
+    ``scores[kind, piece]`` are log-probabilities.  The result has a row per word and a
+    column per kind, or one column for the word's own kind if ``kinds`` names it.  The forward recursion runs over the
     places of all words together, in log space, so that a word of any length works.  With
     ``expected``, the expected number of each piece is added to it.
     """
@@ -101,11 +104,11 @@ def lattice(words: list[bytes], kinds: np.ndarray, scores: np.ndarray, trie: Pie
         at, node = at[inside], node[inside]
     begin, end, which = map(np.concatenate, (begin, end, which))
     owner = of[begin]
-    value = scores[kinds[owner], which]
+    value = scores[:, which].T if kinds is None else scores[kinds[owner], which][:, None]
     begin, end = begin + owner, end + owner  # a word has one place more than characters
 
     def sweep(start: np.ndarray, source: np.ndarray, target: np.ndarray, turn: np.ndarray) -> np.ndarray:
-        log = np.full(len(text) + len(words), -np.inf)
+        log = np.full((len(text) + len(words), value.shape[1]), -np.inf)
         log[start] = 0.0
         order = np.lexsort((target, turn))
         s, t, v = source[order], target[order], value[order]
@@ -114,7 +117,7 @@ def lattice(words: list[bytes], kinds: np.ndarray, scores: np.ndarray, trie: Pie
         borders = np.r_[np.flatnonzero(np.r_[True, turns[1:] != turns[:-1]]), len(group)]
         for a, b in zip(borders[:-1], borders[1:]):
             lo, hi = group[a], group[b] if b < len(group) else len(t)
-            log[t[group[a:b]]] = np.logaddexp.reduceat(log[s[lo:hi]] + v[lo:hi], group[a:b] - lo)
+            log[t[group[a:b]]] = np.logaddexp.reduceat(log[s[lo:hi]] + v[lo:hi], group[a:b] - lo, axis=0)
         return log
 
     base = first + np.arange(len(words))
@@ -122,7 +125,7 @@ def lattice(words: list[bytes], kinds: np.ndarray, scores: np.ndarray, trie: Pie
     total = forward[base + lengths]
     if expected is not None:
         backward = sweep(base + lengths, end, begin, -(begin - base[owner]))
-        share = np.exp(forward[begin] + value + backward[end] - total[owner])
+        share = np.exp(forward[begin] + value + backward[end] - total[owner])[:, 0]
         np.add.at(expected, (kinds[owner], which), np.nan_to_num(share))
     return total
 
@@ -135,8 +138,11 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
 
 
 def used_again(expected: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """Log-weight of a word used ``times`` times, each use making the next more likely."""
-    return np.where(times == 1, np.log(expected), log_gamma(expected + times) - log_gamma(expected))
+    """Log-weight of each row's word, used ``times`` times, each use making the next more likely."""
+    out, again = np.log(expected), np.flatnonzero(times > 1)
+    x = expected[again]
+    out[again] = log_gamma(x + times[again, None]) - log_gamma(x)
+    return out
 
 
 @dataclass
@@ -158,13 +164,9 @@ class Model:
     def expected(self, words: list[bytes], counts: np.ndarray, trie: Pieces) -> np.ndarray:
         """Probability of each word in each class: the word itself as seen, less a discount,
         and by the discounts' weight its pieces.  ``counts`` has a row per word."""
-        kinds = len(self.share)
         out = np.maximum(counts - self.discount, 0.0) / self.words
-        for k in range(kinds):
-            for i in range(0, len(words), CHUNK):
-                some = words[i : i + CHUNK]
-                spelled = lattice(some, np.full(len(some), k), self.scores, trie)
-                out[i : i + CHUNK, k] += self.fresh[k] * np.exp(spelled)
+        for i in range(0, len(words), CHUNK):
+            out[i : i + CHUNK] += self.fresh * np.exp(lattice(words[i : i + CHUNK], self.scores, trie))
         return np.maximum(out, 1e-300)
 
 
@@ -186,7 +188,7 @@ def word_counts(docs: DataFrame, classes: int) -> DataFrame:
         for batch in batches:
             for text, k in zip(batch["text"], batch["kind"].to_pylist()):
                 seen[k].update(text.as_py().lower().split())
-            if sum(map(len, seen.values())) > 20 * CHUNK:
+            if sum(map(len, seen.values())) > 60 * CHUNK:
                 yield from found()
         yield from found()
 
@@ -214,7 +216,7 @@ def fit_pieces(counts: DataFrame, classes: int, vocabulary: str | None) -> np.nd
                 row, kind = np.nonzero(matrix(batch["counts"], classes))
                 words = batch["word"].to_pylist()
                 for i in range(0, len(row), CHUNK):
-                    lattice([words[r] for r in row[i : i + CHUNK]], kind[i : i + CHUNK], scores, trie, sums)
+                    lattice([words[r] for r in row[i : i + CHUNK]], scores, trie, kind[i : i + CHUNK], sums)
             kind, piece = np.nonzero(sums)
             yield pa.RecordBatch.from_arrays([pa.array(kind), pa.array(piece), pa.array(sums[kind, piece])], names=["kind", "piece", "n"])
 
@@ -253,7 +255,7 @@ def text_likelihoods(
     learned = rows.where("training")
     sizes = learned.groupBy("class").count().orderBy(F.desc("count"), "class").collect()
     names = [r["class"] for r in sizes if r["class"] is not None][:CLASSES]
-    kinds = len(names) + 1
+    kinds = max(1, len(names) + any(r["class"] not in names for r in sizes))
     kind = F.lit(len(names))
     for i, name in enumerate(names):
         kind = F.when(F.col("class") == name, i).otherwise(kind)
@@ -320,7 +322,7 @@ def scored(
                 doc, at, n = np.array(own, dtype=np.int64).reshape(-1, 3).T
                 size = np.array([c.total() for c in used])
                 logs = np.zeros((len(used), kinds))
-                weight = used_again(CONCENTRATION * p[at], n[:, None])
+                weight = used_again(CONCENTRATION * p[at], n)
                 for k in range(kinds):
                     logs[:, k] = np.bincount(doc, weights=weight[:, k], minlength=len(used))
                 logs += (log_gamma(np.array([CONCENTRATION])) - log_gamma(CONCENTRATION + size))[:, None]
@@ -352,7 +354,7 @@ def scored(
                 of = np.array([number.setdefault(w, len(number)) for w in batch["word"].take(pa.array(new)).to_pylist()])
                 _, first = np.unique(of, return_index=True)
                 p = model.expected(list(number), counted[first], piece_trie(vocabulary))
-                logs[new] = used_again(CONCENTRATION * p[of], n[new, None])
+                logs[new] = used_again(CONCENTRATION * p[of], n[new])
                 seen = counted.sum(axis=1)
                 base[new], known[new] = n[new] * model.base(seen), n[new] * (seen > 0)
             yield pa.RecordBatch.from_arrays(
