@@ -30,8 +30,10 @@ def hours_between(start: Column, end: Column) -> Column:
 
 
 def add_hours(ts: Column, hours: Column) -> Column:
-    """A timestamp moved by a fractional number of hours (microsecond precision)."""
-    micros = F.round(hours * F.lit(3.6e9)).cast("long")
+    """A timestamp moved by a fractional number of hours (microsecond precision); null if
+    that is over ten thousand years away."""
+    near = F.when(F.abs(hours) < 10_000 * 366 * 24, hours)
+    micros = F.round(near * F.lit(3.6e9)).cast("long")
     return F.timestamp_add("MICROSECOND", micros, ts)
 
 

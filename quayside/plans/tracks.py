@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quayside.functions.geo import NAUTICAL_MILE_M, with_vincenty_metres
 from quayside.functions.scalars import add_hours
-from quayside.session import ship_package
 from quayside.sources.pages import vessel_attributes
 from quayside.sources.tables import read_table
 
@@ -32,5 +31,4 @@ def position_eta(spark: SparkSession, folder: str, lat0: float = PORT_LAT, lon0:
 
 
 def vessel_attributes_from_pages(spark: SparkSession, folder: str) -> DataFrame:
-    ship_package(spark)
     return vessel_attributes(read_table(spark, folder, "vessel_pages"))

@@ -1,93 +1,78 @@
-"""Vessel attributes from stored detail pages.
-
-Each page is read on its own by a small helper applied to Arrow batches: label/value
-pairs from rows with exactly two non-empty cells in the first two tables (later pairs
-win), gross tonnage and build year from the cell after their labels anywhere on the
-page, then numbers taken from the kept labels.
-"""
+"""Vessel attributes from stored detail pages, read with Spark's own string and array functions."""
 
 from __future__ import annotations
 
-import html as html_lib
-import re
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
-
-KEEP = ("Length", "Beam", "GT", "Year")
-_TABLE = re.compile(r"<table\b[^>]*>(.*?)</table>", re.S | re.I)
-_ROW = re.compile(r"<tr\b[^>]*>(.*?)</tr>", re.S | re.I)
-_CELL = re.compile(r"<td\b[^>]*>(.*?)</td>", re.S | re.I)
-_TAG = re.compile(r"<[^>]+>")
-# first signed decimal number; it stops at a comma, so '12,345' reads as 12
-_NUMBER = re.compile(r"[-+]?\d*\.?\d+")
-
-
-def _text(cell: str) -> str:
-    return " ".join(html_lib.unescape(_TAG.sub("", cell)).split())
-
-
-def _after_label(doc: str, label: str) -> str | None:
-    for row in _ROW.findall(doc):
-        cells = _CELL.findall(row)
-        for i, c in enumerate(cells):
-            if label in _TAG.sub("", c):
-                return _text(cells[i + 1]) if i + 1 < len(cells) else None
-    return None
-
-
-def _kept(key: str, keep) -> bool:
-    return any(k in key for k in keep)
-
-
-def page_attributes(doc: str | None, keep=KEEP) -> dict:
-    """Numbers per label of one page (only labels containing a keep word)."""
-    if not doc:
-        return {}
-    tables = _TABLE.findall(doc)
-    if not tables:
-        return {}
-    entries: dict[str, str] = {}
-    for t in tables[:2]:
-        for row in _ROW.findall(t):
-            cells = _CELL.findall(row)
-            if len(cells) == 2:
-                k, v = _text(cells[0]), _text(cells[1])
-                if k and v:
-                    entries[k] = v
-    for key, label in (("GT", "Gross Tonnage"), ("Year", "Year of Build")):
-        v = _after_label(doc, label)
-        if v is not None:
-            entries[key] = v
-    out: dict[str, float] = {}
-    for key, val in entries.items():
-        if not _kept(key, keep):
-            continue
-        val = val.strip()
-        if "/" in key and "/" in val:
-            for sk, sv in zip([k.strip() for k in key.split("/")], [v.strip() for v in val.split("/")]):
-                if _kept(sk, keep):
-                    m = _NUMBER.search(sv)
-                    if m:
-                        out[sk] = float(m.group(0))
-        else:
-            m = _NUMBER.search(val)
-            if m:
-                out[key] = float(m.group(0))
-    return out
-
-
-ATTRS = StructType([StructField(c, DoubleType()) for c in KEEP])
-
-
-@F.pandas_udf(ATTRS)
-def _attributes(html: pd.Series) -> pd.DataFrame:
-    rows = [page_attributes(h) for h in html]
-    return pd.DataFrame({c: [r.get(c) for r in rows] for c in KEEP}, dtype="float64")
+
+ATTRIBUTES = ("Length", "Beam", "GT", "Year")
+#: Attributes whose number stands in the cell after one with this text, wherever it is.
+NAMED_CELLS = {"GT": "Gross Tonnage", "Year": "Year of Build"}
+ENTITIES = {"&nbsp;": " ", "&#160;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
+
+
+def elements(html: Column, tag: str) -> Column:
+    """What stands inside each ``tag`` element, in page order."""
+    return F.regexp_extract_all(html, F.lit(rf"(?is)<{tag}\b[^>]*>(.*?)</{tag}>"), F.lit(1))
+
+
+def plain(cell: Column) -> Column:
+    text = reduce(lambda t, e: F.replace(t, F.lit(e[0]), F.lit(e[1])), ENTITIES.items(), F.regexp_replace(cell, "<[^>]+>", ""))
+    return F.trim(F.regexp_replace(text, r"[\s ]+", " "))
+
+
+def cell_rows(html: Column) -> Column:
+    """The texts of the cells of every table row."""
+    return F.transform(elements(html, "tr"), lambda row: F.transform(elements(row, "td"), plain))
+
+
+def pair(label: Column, value: Column) -> Column:
+    return F.struct(label.alias("label"), value.alias("value"))
+
+
+def wanted(label: Column) -> Column:
+    return reduce(lambda a, b: a | b, [F.contains(label, F.lit(a)) for a in ATTRIBUTES])
+
+
+def split_pair(p: Column) -> Column:
+    """``Length / Beam`` with ``200 / 32 m`` as two pairs; any other pair as it is."""
+    labels, values = F.split(p["label"], "/"), F.split(p["value"], "/")
+    both = F.least(F.size(labels), F.size(values))
+    parts = F.zip_with(F.slice(labels, F.lit(1), both), F.slice(values, F.lit(1), both), lambda a, b: pair(F.trim(a), F.trim(b)))
+    return F.when(F.contains(p["label"], F.lit("/")) & F.contains(p["value"], F.lit("/")), parts).otherwise(F.array(p))
+
+
+def cell_after(rows: Column, text: str) -> Column:
+    """The cell that follows the first one with ``text`` in its row."""
+    holds = lambda cell: F.contains(cell, F.lit(text))
+    row = F.get(F.filter(rows, lambda cells: F.exists(cells, holds)), F.lit(0))
+    return F.get(row, F.array_position(F.transform(row, holds), F.lit(True)).cast("int"))
 
 
 def vessel_attributes(pages: DataFrame) -> DataFrame:
-    """One row per page: page_id, imo and the four attributes (null when absent)."""
-    return pages.select("page_id", "imo", _attributes(F.col("html")).alias("_a")).select("page_id", "imo", "_a.*")
+    """One row per page: page_id, imo and the four attributes, null where absent.
+
+    Labels and values come from the rows of two filled cells in the first two tables.  A
+    repeated label takes its last value, in the place of its first.
+    """
+    named = [pair(F.lit(name), cell_after(F.col("rows"), text)) for name, text in NAMED_CELLS.items()]
+    filled = F.filter("table_rows", lambda row: (F.size(row) == 2) & (F.get(row, F.lit(0)) != "") & (F.get(row, F.lit(1)) != ""))
+    stated = F.transform(filled, lambda row: pair(row[0], row[1]))
+    found = (
+        pages.withColumn("tables", elements(F.col("html"), "table")).withColumn("rows", cell_rows(F.col("html")))
+        .withColumn("table_rows", F.flatten(F.transform(F.slice("tables", 1, 2), cell_rows)))
+        .withColumn("pairs", F.concat(stated, F.filter(F.array(*named), lambda p: p["value"].isNotNull())))
+        .withColumn("labels", F.array_distinct(F.transform("pairs", lambda p: p["label"])))
+    )
+    last = F.transform(F.filter("labels", wanted), lambda label: pair(
+        label, F.element_at(F.filter("pairs", lambda p: p["label"] == label), -1)["value"]))
+    number = lambda text: F.regexp_extract(text, r"[+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)", 0).try_cast("double")
+    numbers = F.filter(
+        F.transform(F.flatten(F.transform(last, split_pair)), lambda p: pair(p["label"], number(p["value"]))),
+        lambda p: p["value"].isNotNull(),
+    )
+    read = found.withColumn("numbers", numbers)
+    value = lambda name: F.get(F.reverse(F.filter("numbers", lambda p: p["label"] == name)), F.lit(0))["value"]
+    return read.select("page_id", "imo", *[F.when(F.size("tables") > 0, value(a)).alias(a) for a in ATTRIBUTES])

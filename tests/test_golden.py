@@ -10,7 +10,7 @@ from quayside.functions.geo import with_vincenty_metres
 from quayside.functions.scalars import normalize_model_label, parse_wallclock, round_half_even
 from quayside.operators import models, sequences, summaries, uncertainty
 from quayside.operators.history import delay_history
-from quayside.sources.pages import page_attributes
+from quayside.sources.pages import vessel_attributes
 
 VALUES = [-2.0, 0.0, 1.0, 3.0, 8.0]
 
@@ -100,12 +100,16 @@ def test_vincenty_reference_distance(spark):
     assert out == pytest.approx(54972.271, abs=1e-3)
 
 
-def test_page_attributes_rules():
-    # a made-up vessel page
-    html = ("<table><tr><td>Length / Beam</td><td>200 / 32 m</td></tr><tr><td>Flag</td><td>X1</td></tr>"
-            "<tr><td>Status</td><td>Active</td><td>extra</td></tr><tr><td></td><td>-</td></tr></table>"
-            "<table><tr><td>Gross Tonnage</td><td>12,345</td></tr><tr><td>Year of Build</td><td>n/a</td></tr></table>")
-    got = page_attributes(html)
-    assert got["Length"] == 200.0 and got["Beam"] == 32.0 and got["GT"] == 12.0
-    assert "Year" not in got
-    assert page_attributes("<p>no tables</p>") == {}
+def test_page_attributes_rules(spark):
+    # made-up vessel pages
+    tables = ("<table><tr><td>Length / Beam</td><td>200 / 32 m</td></tr><tr><td>Flag</td><td>X1</td></tr>"
+              "<tr><td>Status</td><td>Active</td><td>extra</td></tr><tr><td></td><td>-</td></tr></table>"
+              "<table><tr><td>Gross Tonnage</td><td>12,345</td></tr><tr><td>Year of Build</td><td>n/a</td></tr></table>")
+    third = tables + "<table><tr><td>Length</td><td>999</td></tr></table>"
+    repeated = "<table><tr><td>Length</td><td>100 m</td></tr><tr><td>Length</td><td>-90.5 m</td></tr></table>"
+    pages = [tables, third, repeated, "<p>Gross Tonnage</p>", "", None]
+    df = spark.createDataFrame([(i, str(i), h) for i, h in enumerate(pages)], "page_id long, imo string, html string")
+    got = {r.page_id: (r.Length, r.Beam, r.GT, r.Year) for r in vessel_attributes(df).collect()}
+    nothing = (None, None, None, None)
+    assert got == {0: (200.0, 32.0, 12.0, None), 1: (200.0, 32.0, 12.0, None), 2: (-90.5, None, None, None),
+                   3: nothing, 4: nothing, 5: nothing}

@@ -53,3 +53,24 @@ def test_kernel_density_matches_direct_sum(spark):
     dens = np.exp(-0.5 * ((grid[:, None] - w[None, :]) / h) ** 2).mean(axis=1) / (h * np.sqrt(2 * np.pi))
     assert np.allclose(got["x"], grid) and np.allclose(got["density"], dens, rtol=1e-9)
     assert (got["density"].sum() * (grid[1] - grid[0])) == pytest.approx(1.0, abs=1e-2)
+
+
+def test_positions_hold_with_payload_beyond_the_range_sample(spark):
+    df = spark.range(60_000).select(
+        F.xxhash64("id").alias("v"), F.col("id"), F.repeat(F.lit("x"), 30).alias("payload"), (F.col("id") % 3).alias("g"))
+    for keys in (None, ["g"]):
+        got = sequences.ordered_index(df, [F.col("v").asc(), F.col("id").asc()], keys, partitions=16)
+        sizes = got.groupBy(*(keys or [])).agg(
+            F.count(F.lit(1)).alias("n"), F.countDistinct("position").alias("d"), F.max("position").alias("m")).collect()
+        assert sum(r.n for r in sizes) == 60_000 and all(r.n == r.d == r.m + 1 for r in sizes)
+
+
+def test_smoothing_with_a_long_span_follows_the_recursion(spark):
+    values = np.random.default_rng(4).normal(size=50_000)
+    df = spark.createDataFrame([("a", i, float(v)) for i, v in enumerate(values)], "g string, i long, v double")
+    got = sequences.ewma(df, ["g"], "i", "v", span=1000).orderBy("i").toPandas()["ewma"].to_numpy()
+    a, y, want = 2 / 1001, values[0], [values[0]]
+    for v in values[1:]:
+        y = (1 - a) * y + a * v
+        want.append(y)
+    assert np.allclose(got, want, rtol=0, atol=1e-12)
