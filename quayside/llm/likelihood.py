@@ -21,7 +21,7 @@ VOCABULARY = "word_bpe_49k.json"
 #: Rounds of expectation-maximisation for the scores of the pieces.
 ROUNDS = 3
 #: The most frequent words, whose scores every worker holds.
-HEAD_WORDS = 100_000
+HEAD_WORDS = 160_000
 #: The most frequent classes of texts have their own scores; the others share one set.
 CLASSES = 7
 #: Words' worth of weight that a text's expected words have against those it has used.
