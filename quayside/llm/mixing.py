@@ -135,8 +135,10 @@ def mix_sources(
     )
     start = F.greatest(F.col("block") * block_words - F.col("at"), F.lit(0))
     end = F.least((F.col("block") + 1) * block_words - F.col("at"), F.col("size"))
+    # the few quotas make many slots, which Spark would take for a table small enough to broadcast
+    slots = slot_blocks(quotas, shard_slots).hint("merge")
     taken = (
-        pieces.join(slot_blocks(quotas, shard_slots), ["source_key", "block"])
+        pieces.join(slots, ["source_key", "block"])
         .groupBy("id", "text_key")
         .agg(F.collect_list(F.struct("shard", "slot", start.alias("start"), (end - start).alias("words"))).alias("taken"))
         .withColumnRenamed("id", "taken_id").withColumnRenamed("text_key", "taken_key")
