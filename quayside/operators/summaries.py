@@ -102,8 +102,13 @@ def regression_metrics(df: DataFrame, keys: list[str], y: str, pred: str) -> Dat
     )
 
 
-def wait_summary(df: DataFrame, keys: list[str], wait: str, digits: int = 2, with_n: bool = True) -> DataFrame:
-    """Mean, max, p75, population std and shares waiting > 0 h and > 1 h per plan.
+def _rounded(c: str, digits: int | None) -> F.Column:
+    return F.col(c) if digits is None else round_half_even(F.col(c), digits)
+
+
+def wait_summary(df: DataFrame, keys: list[str], wait: str, digits: int | None = 2, with_n: bool = True) -> DataFrame:
+    """Mean, max, p75, population std and shares waiting > 0 h and > 1 h per plan
+    (unrounded without ``digits``).
 
     Plans are small (one day's vessels), so the quantile is read from the sorted group.
     """
@@ -116,13 +121,13 @@ def wait_summary(df: DataFrame, keys: list[str], wait: str, digits: int = 2, wit
         (F.count_if(F.col(wait) > 1) / F.count(F.lit(1))).alias("share_wait_1h"),
     )
     cols = ["mean_wait", "max_wait", "p75_wait", "std_wait", "share_wait", "share_wait_1h"]
-    return agg.select(*keys, *(["n"] if with_n else []), *[round_half_even(F.col(c), digits).alias(c) for c in cols])
+    return agg.select(*keys, *(["n"] if with_n else []), *[_rounded(c, digits).alias(c) for c in cols])
 
 
 TAIL_LEVELS = (0.25, 0.5, 0.75, 0.95)
 
 
-def wait_tail_risk(df: DataFrame, keys: list[str], wait: str, levels=TAIL_LEVELS, digits: int = 2) -> DataFrame:
+def wait_tail_risk(df: DataFrame, keys: list[str], wait: str, levels=TAIL_LEVELS, digits: int | None = 2) -> DataFrame:
     """VaR at level c is the (1 - c) quantile of waits; CVaR is the mean of waits at or below it.
 
     Both describe the shortest waits, as the planning experiment defines them.
@@ -138,6 +143,6 @@ def wait_tail_risk(df: DataFrame, keys: list[str], wait: str, levels=TAIL_LEVELS
     )
     out = []
     for n in names:
-        out += [round_half_even(F.col(f"var_{n}"), digits).alias(f"var_{n}"),
-                round_half_even(F.col(f"cvar_{n}"), digits).alias(f"cvar_{n}")]
+        out += [_rounded(f"var_{n}", digits).alias(f"var_{n}"),
+                _rounded(f"cvar_{n}", digits).alias(f"cvar_{n}")]
     return cv.select(*keys, *out)

@@ -9,24 +9,6 @@ from quayside.streaming import feed_snapshots
 
 _MODULES = [calls, instances, waits, experiments, feeds, planning, forecasting, tracks, feed_snapshots]
 
-JOB_NAMES = [
-    "delay_histogram", "port_delay_histograms", "port_delay_statistics", "group_call_counts",
-    "approx_port_delay_quantiles", "port_delay_interval", "delay_service_ellipsoid", "ellipsoid_scores",
-    "eta_order_index", "clean_port_calls", "select_cohort", "active_features", "month_folds", "day_folds",
-    "port_target_encoding", "delay_history_features", "lagged_day_features", "residual_metrics",
-    "residual_profile", "regression_metrics", "conditional_delay_ellipsoid", "signed_port_deltas",
-    "port_reliability_deltas", "port_pca_score", "build_day_instances", "pending_instances", "wait_summary",
-    "wait_tail_risk", "wait_box_statistics", "wait_density", "delta_bin_summary", "delta_level_summary",
-    "rolling_wait_trend", "model_summary", "normalize_to_baseline", "stage_summary", "budget_table",
-    "indicator_trends", "best_model", "compare_models", "route_feed_records", "parse_feed_times", "dedupe_feed_snapshots",
-    "ingest_feed_files", "match_declared_eta", "match_in_port", "match_departure", "reconcile_port_calls",
-    "plan_min_wait", "plan_wait_summary", "plan_robust", "scenario_sweep", "port_baseline_delay",
-    "monthly_delay_forecast", "bounded_lad_fit", "lasso_cv_fit", "quantile_regression_fit", "holdout_evaluation", "monthly_backtest",
-    "fold_feature_encoding", "eta_calibration", "asymmetric_delay_interval", "position_eta",
-    "vessel_attributes_from_pages", "stream_feed_snapshots",
-]
-
-
 def job(name: str):
     for m in _MODULES:
         if hasattr(m, name):
