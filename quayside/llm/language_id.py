@@ -88,17 +88,24 @@ def identify_languages(
         F.col(id_col).alias("id"), text_of(text_col).cast("binary").alias("text"),
         declared_language(F.col(declared_col)).alias("declared"), suffix.alias("suffix"), F.col(host_col).alias("host"),
     )
-    languages = sorted(
-        r[0] for r in given.where("declared is not null").groupBy("declared").count()
-        .orderBy(F.desc("count"), "declared").limit(MAX_LANGUAGES).select("declared").collect()
-    )
+    texts = {
+        language: n for language, n in given.where("declared is not null").groupBy("declared").count()
+        .orderBy(F.desc("count"), "declared").limit(MAX_LANGUAGES).collect()
+    }
+    languages = sorted(texts)
     if not languages:
         return given.select(
             "id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"), "declared",
             F.lit(False).alias("accepted"),
         )
-    order = Window.partitionBy("declared").orderBy(F.xxhash64("id", "text"))
-    sample = given.where(F.col("declared").isin(languages)).withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_texts)
+    # the sample is the texts of lowest hash; about four times as many are looked at, however large the table
+    highest = {k: min((1 << 63) - 1, (4 * sample_texts << 64) // n - (1 << 63)) for k, n in texts.items()}
+    highest = F.create_map(*[F.lit(x) for pair in highest.items() for x in pair])
+    order = Window.partitionBy("declared").orderBy("hash")
+    sample = (
+        given.withColumn("hash", F.xxhash64("id", "text")).where(F.col("hash") <= highest[F.col("declared")])
+        .withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_texts)
+    )
     counts = np.full((len(languages), BUCKETS), 0.1)
     for language, bucket, n in _trigram_counts(sample.select("declared", "text")).collect():
         counts[languages.index(language), bucket] += n
