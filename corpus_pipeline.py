@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.common import text_of
 from quayside.llm.language_id import identify_languages
 from quayside.llm.line_dedup import drop_site_lines
 from quayside.llm.mixing import mix_sources
@@ -38,11 +39,12 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each class of near duplicates."""
-    first = near_duplicates(docs).where(F.col("id").eqNullSafe(F.col("class_id"))).select(F.col("id").alias("first_id"))
-    return (
-        docs.select(*COLUMNS).join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").dropDuplicates(["doc_id"])
-    )
+    """The document with the smallest id and text hash of each class of near duplicates."""
+    first = near_duplicates(docs).where(F.col("id").eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("class_key")))
+    first = first.select(F.col("id").alias("first_id"), "text_key").distinct()
+    keyed = docs.select(*COLUMNS, F.xxhash64(text_of("text")).alias("key"))
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("key") == F.col("text_key"))
+    return keyed.join(first, same, "left_semi").dropDuplicates(["doc_id", "key"]).select(*COLUMNS)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

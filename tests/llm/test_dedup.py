@@ -6,7 +6,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quayside.llm import exact_dedup, line_dedup, near_dedup
 
 DOCS = "doc_id long, text string, source string, size string, id string"
@@ -35,6 +37,19 @@ def test_repeated_and_null_ids_and_no_rows(spark):
         assert find(rows.limit(0)).collect() == []
 
 
+def test_unlike_texts_with_null_and_repeated_ids_stay_apart(spark):
+    long = " ".join(f"w{i}" for i in range(100))
+    rows = [(None, "one text", "s"), (None, "another text", "s"), (7, "a third", "s"), (7, "a fourth", "s"), (8, "one text", "s"),
+            (None, long, "s"), (9, long + " end", "s"), (7, long + " stop", "s")]
+    docs = table(spark, rows).withColumn("lang", F.lit("en")).withColumn("n_chars", F.char_length("text").cast("long"))
+    got = near_dedup.near_duplicates(docs).collect()
+    assert Counter((r.class_id, r.class_size) for r in got) == {(None, 2): 2, (None, 1): 1, (7, 1): 2, (None, 3): 3}
+    assert len({(r.class_id, r.class_key) for r in got}) == 5
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted(
+        [(0, "one text"), (0, "another text"), (7, "a third"), (7, "a fourth"), (0, long)])
+
+
 def test_boilerplate_lines(spark):
     pages = [(i, f"Menu\n own {i}\n\nMenu " + ("\nrare" if i < 4 else ""), "big") for i in range(50)]
     pages += [(100, "Menu\nown", "small"), (101, None, None), (102, "", None)]
