@@ -96,3 +96,20 @@ def test_near_classes_equal_brute_force(spark):
                 root = [a if r == b else r for r in root]
     got = {r.id: r.class_id for r in near_dedup.near_duplicates(table(spark, [(i, t, "s") for i, t in enumerate(texts)])).collect()}
     assert got == dict(enumerate(root))
+
+
+def test_link_between_texts_that_never_lead_a_bucket(spark):
+    """Many texts just below the threshold lead all buckets that the one similar pair shares."""
+    rng, base = random.Random(3), [f"w{i}" for i in range(1000)]
+
+    def edited(words, slots):
+        return [f"n{rng.random()}" if i % 5 == 2 and i // 5 in slots else w for i, w in enumerate(words)]
+
+    texts = [edited(base, set(rng.sample(range(200), 15))) for _ in range(120)]
+    texts.append(edited(texts[0], set(rng.sample(range(200), 20))))
+    texts = [" ".join(t) for t in texts]
+    sets = [shingles(t) for t in texts]
+    near = [(i, j) for j in range(121) for i in range(j) if (sets[i] & sets[j]).total() >= 0.8 * (sets[i] | sets[j]).total()]
+    assert near == [(0, 120)]
+    got = {r.id: r.class_id for r in near_dedup.near_duplicates(table(spark, [(i, t, "s") for i, t in enumerate(texts)])).collect()}
+    assert got == {i: i % 120 for i in range(121)}
