@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.llm.common import text_of
 from quayside.sources.tables import read_table
 
-RATIO = 0.1
+RATIO = 0.05
 MIN_PAGES = 5
 
 

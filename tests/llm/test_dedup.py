@@ -59,6 +59,12 @@ def test_boilerplate_lines(spark):
     assert len(got) == 53 and got[9].size == "x"
 
 
+def test_a_line_on_seven_of_a_hundred_pages_is_boilerplate(spark):
+    pages = [(i, f"own {i}" + ("\nMenu" if i < 7 else "") + ("\nrare" if i >= 95 else ""), "site") for i in range(100)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_site_lines(table(spark, pages)).collect()}
+    assert got == {i: f"own {i}" + ("\nrare" if i >= 95 else "") for i in range(100)}
+
+
 def shingles(text):
     words = text.split()
     return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
