@@ -13,9 +13,10 @@ from quayside.llm.common import saved, text_of
 from quayside.session import ship_package
 from quayside.sources.tables import read_table
 
-#: The text model learns from at most so many texts of each of the most frequent languages.
+#: The text model learns from at most so many texts of each language.
 SAMPLE_TEXTS = 1000
-MAX_LANGUAGES = 60
+#: A language that fewer texts declare cannot be learned; stray tags are among these.
+MIN_TEXTS = 5
 MIN_PROBABILITY = 0.5
 #: Pages' worth of belief that a host's prior takes from its domain, and a domain's from all.
 SMOOTHING = 20.0
@@ -66,7 +67,7 @@ def declared_language(tag: Column) -> Column:
 def identify_languages(
     rows: DataFrame, id_col: str = "doc_id", text_col: str = "text", declared_col: str = "lang",
     host_col: str = "source", suffix_col: str | None = None, sample_texts: int = SAMPLE_TEXTS,
-    min_probability: float = MIN_PROBABILITY,
+    min_probability: float = MIN_PROBABILITY, min_texts: int = MIN_TEXTS,
 ) -> DataFrame:
     """The most probable language of each row from four kinds of evidence.
 
@@ -79,8 +80,9 @@ def identify_languages(
     The last two are sums over all rows of what the texts say.  Returns ``id``,
     ``language``, ``probability``, ``declared`` and ``accepted``.  A row is not accepted if
     its text holds no letters or no language reaches ``min_probability``.  Missing evidence
-    says nothing.  Without any declared language, all languages are null and no row is
-    accepted.  Repeated rows stay.
+    says nothing.  Every language that ``min_texts`` rows declare can be the answer; rows that
+    declare a rarer one keep its name, with probability 0, and are not accepted.  Without any
+    declared language, all languages are null and no row is accepted.  Repeated rows stay.
     """
     ship_package(rows.sparkSession)
     suffix = F.col(suffix_col) if suffix_col else F.lit(None).cast("string")
@@ -90,12 +92,12 @@ def identify_languages(
     )
     texts = {
         language: n for language, n in given.where("declared is not null").groupBy("declared").count()
-        .orderBy(F.desc("count"), "declared").limit(MAX_LANGUAGES).collect()
+        .where(F.col("count") >= min_texts).collect()
     }
     languages = sorted(texts)
     if not languages:
         return given.select(
-            "id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"), "declared",
+            "id", F.col("declared").alias("language"), F.lit(0.0).alias("probability"), "declared",
             F.lit(False).alias("accepted"),
         )
     # the sample is the texts of lowest hash; about four times as many are looked at, however large the table
@@ -120,7 +122,8 @@ def identify_languages(
                 letters = np.add.reduceat(counts.astype(np.int64), starts)
                 said -= said.max(axis=1, keepdims=True)
                 belief = np.exp(said)
-                belief *= (letters > 0)[:, None] / belief.sum(axis=1, keepdims=True)
+                known = np.array([x is None or x in texts for x in part["declared"].to_pylist()])
+                belief *= (known & (letters > 0))[:, None] / belief.sum(axis=1, keepdims=True)
                 ends = np.arange(0, said.size + 1, len(table), dtype=np.int32)
                 arrays = [pa.ListArray.from_arrays(ends, x.ravel()) for x in (said, belief)]
                 kept = ["id", "declared", "suffix", "host"]
@@ -128,7 +131,11 @@ def identify_languages(
 
     types = ", ".join(f"{c} {t}" for c, t in given.drop("text").dtypes)
     read = saved(given.mapInArrow(likelihoods, f"{types}, text_log array<double>, belief array<double>"))
-    return fused_evidence(read, languages, min_probability)
+    rare = F.col("declared").isNotNull() & ~F.col("declared").isin(languages)
+    return fused_evidence(read, languages, min_probability).withColumns({
+        "language": F.when(rare, F.col("declared")).otherwise(F.col("language")),
+        "probability": F.when(rare, 0.0).otherwise(F.col("probability")),
+    })
 
 
 def fused_evidence(read: DataFrame, languages: list[str], min_probability: float = MIN_PROBABILITY) -> DataFrame:

@@ -100,6 +100,17 @@ def test_languages_from_text_and_evidence(spark):
     assert language_id.identify_languages(df.withColumn("lang", F.lit(None).cast("string"))).where("accepted").count() == 0
 
 
+def test_many_languages_and_a_rare_one(spark):
+    """Each made-up language has words of its own."""
+    rng, names = np.random.default_rng(5), [a + b for a in "abcdefg" for b in "abcdefghi"]
+    words = {n: ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(8)] for n in names}
+    rows = [(i, " ".join(rng.permutation(words[n])), n, None) for i, n in enumerate(names * 5)]
+    rows.append((1000, "quite other words", "zz", None))
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = {r.id: (r.language, r.accepted) for r in language_id.identify_languages(df).collect()}
+    assert got == {i: (n, i < 1000) for i, _, n, _ in rows}
+
+
 def test_field_marginals_equal_enumeration():
     rng = np.random.default_rng(6)
     lengths, moves = np.array([4, 0, 1, 6]), rng.normal(size=(2, 2))
