@@ -113,11 +113,14 @@ def mix_sources(
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), text_of(text_col).alias("text"), *keep)
     rows = rows.withColumn("text_key", F.xxhash64("text"))
     sizes = saved(rows.select("id", "source", "text_key", word_count(F.col("text")).alias("size")))
-    quotas = saved(source_quotas(sizes, block_words, repeats))
+    once = saved(sizes.dropDuplicates(["id", "text_key"]))
+    # a source whose rows all repeat those of others still has its place, without words
+    places = sizes.select("source", F.lit(0).cast("long").alias("size")).distinct()
+    quotas = saved(source_quotas(once.select("source", "size").unionByName(places), block_words, repeats))
 
     part = F.pmod(F.xxhash64("id"), F.lit(PARTS))
     light = (
-        sizes.where("size > 0").dropDuplicates(["id", "text_key"])
+        once.where("size > 0")
         .withColumn("source_key", F.coalesce(F.xxhash64("source"), F.lit(0))).withColumn("part", part)
     )
     earlier = Window.partitionBy("source_key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -34,6 +34,14 @@ def test_mix_meets_targets_and_keeps_pieces_whole(spark):
     assert mixing.mix_sources(df.limit(0))[0].count() == 0
 
 
+def test_repeated_rows_do_not_leave_blocks_empty(spark):
+    rows = [(i, " ".join(f"w{i}_{j}" for j in range(100)), "ab"[i % 2]) for i in range(40)]
+    mix, _, quotas = mixing.mix_sources(spark.createDataFrame(rows * 2, "doc_id long, text string, source string"), block_words=50)
+    taken = mix.toPandas().assign(n=lambda x: x.text.map(lambda t: len(t.split()))).groupby("source").n.sum()
+    quota = {r.source: r for r in quotas.collect()}
+    assert all(quota[s].source_size == 2000 and taken[s] == pytest.approx(quota[s].target, abs=50) for s in "ab")
+
+
 def test_shuffled_index_is_a_permutation_with_an_inverse(spark):
     for n in (1, 2, 97, 1000):
         there = mixing.shuffled_index(F.col("id"), F.lit(n), F.lit(5))
