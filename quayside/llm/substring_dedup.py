@@ -74,7 +74,7 @@ def passages(codes: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
     wide = codes.astype(np.uint64)
     least = sum(wide[j:len(wide) - SHINGLE + 1 + j] * (ODD * np.uint64(2 * j + 1) | np.uint64(1)) for j in range(SHINGLE))
-    least, width = mixed(mixed(least)), 1
+    least, width = mixed(mixed(least)) >> np.uint64(16), 1  # 48 bits tell anchors apart, and shuffle as six bytes
     while width < grams:
         step = min(width, grams - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
@@ -215,7 +215,7 @@ def dealt(texts: DataFrame) -> DataFrame:
                 )
 
     return texts.select("id", "mark", "text", "anchors").mapInArrow(
-        deal, "key long, words binary, ids array<long>, marks array<long>, places array<int>")
+        deal, "key long, words binary, ids array<long>, marks array<int>, places array<int>")
 
 
 def searched(shard: pa.Table) -> pa.RecordBatch:
@@ -291,9 +291,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("low < high").select("anchor", (F.col("n") > FREQUENT).alias("frequent"))
     )
     wanted = found.join(shared, "anchor").groupBy("id").agg(F.collect_set(F.struct("anchor", "frequent")).alias("anchors"))
-    near = texts.join(wanted, "id").withColumn("mark", F.xxhash64("text"))
+    near = texts.join(wanted, "id").withColumn("mark", F.hash("text"))
     repeats = dealt(near).repartition("key").sortWithinPartitions("key").mapInArrow(
-        in_shards, "id long, mark long, place int, windows long")
+        in_shards, "id long, mark int, place int, windows long")
     repeats = repeats.groupBy("id").agg(F.collect_list(F.struct("mark", "place", "windows")).alias("repeats"))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,7 +318,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             )
 
     return (
-        texts.join(repeats, "id", "left").select("id", "text", F.xxhash64("text").alias("mark"), "repeats")
+        texts.join(repeats, "id", "left").select("id", "text", F.hash("text").alias("mark"), "repeats")
         .mapInArrow(strip, "id long, kept string, n_words long, n_removed long")
         .withColumn("id", F.nullif("id", F.lit(NO_ID)))
     )

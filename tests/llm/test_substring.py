@@ -56,7 +56,7 @@ def test_shards_cut_between_keys(monkeypatch):
     words = np.arange(WINDOW, dtype=np.uint32).tobytes()
     rows = [(k, words, [i], [0], [0]) for i, k in enumerate([1, 1, 1, 2, 2, 3, 3, 3, 3, 4])]
     columns = [pa.array(c, t) for c, t in zip(zip(*rows), (
-        pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32())))]
+        pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32())))]
     table = pa.Table.from_arrays(columns, names=["key", "words", "ids", "marks", "places"])
     found = [i for part in substring_dedup.in_shards(iter(table.to_batches(max_chunksize=2))) for i in part["id"].to_pylist()]
     assert {1, 2, 4, 6, 7, 8} <= set(found) and 0 not in found
