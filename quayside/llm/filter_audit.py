@@ -14,6 +14,7 @@ from itertools import combinations, permutations
 from math import factorial
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -24,9 +25,11 @@ from quayside.sources.tables import read_table, table_path
 
 #: Micro-batches of a run.  Labels are joined in each, so their number does not grow with the files.
 BATCHES = 4
+#: Texts whose state is kept and read together.
+BUCKET = 2000
 COPY = "E"
 COUNTS = "part string, mask int, good boolean, toxic boolean, n long"
-SEEN = f"text_key string, {COUNTS}, id long, ties long"
+SEEN = f"text_key binary, {COUNTS}, id long, ties long"
 
 
 def text_filters(text: Column) -> dict[str, Column]:
@@ -54,7 +57,7 @@ def seen_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     mask = sum((F.when(fails, 1 << FILTERS.index(name)).otherwise(0) for name, fails in text_filters(text).items()), F.lit(0))
     docs = docs.select(
         F.col("doc_id").cast("long").alias("id"), text_of("source").alias("part"), mask.alias("mask"),
-        F.when(F.col("doc_id").isNotNull(), F.sha2(text, 256)).alias("text_key"),
+        F.when(F.col("doc_id").isNotNull(), F.unhex(F.sha2(text, 256))).alias("text_key"),
     )
     known = labels.groupBy(F.col("doc_id").cast("long").alias("id")).agg(
         F.max(F.coalesce("quality", F.lit(0)) == 1).alias("good"), F.max(F.coalesce("toxic", F.lit(0)) == 1).alias("toxic"))
@@ -68,31 +71,31 @@ def seen_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def counted(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of the part counters by new rows of one text; the state keeps its smallest id
-    and what was counted as first under it."""
-    rows = [row for frame in frames for row in zip(*(frame[c].tolist() for c in ("part", "mask", "good", "toxic", "n", "id", "ties")))]
-    if key[0] is None:  # rows without an id are no copies
-        yield pd.DataFrame([row[:5] for row in rows], columns=["part", "mask", "good", "toxic", "n"])
-        return
-    copy = lambda part, mask, good, toxic, n: (part, mask | COPY_BIT, good, toxic, n)
-    least, before = min(row[5] for row in rows), None
-    first = [(*row[:4], row[6]) for row in rows if row[5] == least]
-    changes = [copy(*row[:5]) for row in rows]
-    if state.exists:
-        before, kept = state.get
-    if before is None or least <= before:
-        for x in first:
-            changes += [x, copy(*x[:4], -x[4])]
-        if before is not None and least < before:
-            for x in json.loads(kept):
-                changes += [copy(*x), (*x[:4], -x[4])]
-        elif before is not None:
-            first += json.loads(kept)
-        state.update((least, json.dumps(first)))
-    changes = [x for x in changes if x[4]]
-    if len(rows) == 1 and before is None and rows[0][4] == rows[0][6]:
-        changes = first  # a new text: one row instead of three that cancel out
-    yield pd.DataFrame(changes, columns=["part", "mask", "good", "toxic", "n"])
+    """Changes of the part counters by new rows of a bucket of texts.
+
+    The state keeps the rows that have the smallest id of their text.  Every new row is
+    counted as a copy; one that turns out first is taken back and counted without that
+    mark, and one that no longer is first the other way round.
+    """
+    new = pd.concat(frames).drop(columns="bucket")
+    texts = new[new["text_key"].notna()]  # rows without an id are no copies
+    kind = ["part", "mask", "good", "toxic"]
+    old = pa.ipc.open_stream(state.get[0]).read_pandas() if state.exists else texts[:0]
+    both = pd.concat([old.assign(was=True), texts.assign(was=False)])
+    least = both["id"] == both.groupby("text_key")["id"].transform("min")
+    turned = both[least != both["was"]]
+    sign = turned["was"].map({True: -1, False: 1}).astype("int64")
+    changes = pd.concat([
+        new[[*kind, "n"]].assign(mask=new["mask"] | new["text_key"].notna() * COPY_BIT),
+        turned[kind].assign(n=sign * turned["ties"]),
+        turned[kind].assign(n=-sign * turned["ties"], mask=turned["mask"] | COPY_BIT),
+    ])
+    first = pa.Table.from_pandas(both.loc[least, new.columns], preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, first.schema) as writer:
+        writer.write_table(first)
+    state.update((sink.getvalue().to_pybytes(),))
+    yield changes.groupby(kind, as_index=False)["n"].sum().query("n != 0")
 
 
 def part_counts(spark: SparkSession, source: str, labels: DataFrame, work: str) -> DataFrame:
@@ -115,9 +118,10 @@ def part_counts(spark: SparkSession, source: str, labels: DataFrame, work: str)
     # a pattern may stand for a file or a folder
     documents = files(f"{source[:-1]}[{source[-1]}]", spark.read.parquet(source).schema)
     seen = each_batch(documents, "seen", SEEN, lambda batch: seen_texts(batch, labels))
+    buckets = spark.read.schema(SEEN).parquet(seen).count() // BUCKET + 1
     changes = (
-        files(seen, SEEN).groupBy("text_key")
-        .applyInPandasWithState(counted, COUNTS, "id long, kept string", "update", GroupStateTimeout.NoTimeout)
+        files(seen, SEEN).withColumn("bucket", F.pmod(F.xxhash64("text_key"), F.lit(buckets))).groupBy("bucket")
+        .applyInPandasWithState(counted, COUNTS, "first binary", "update", GroupStateTimeout.NoTimeout)
     )
     kind = ["part", "mask", "good", "toxic"]
     summed = lambda rows: rows.groupBy(*kind).agg(F.sum("n").alias("n"))
