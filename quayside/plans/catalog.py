@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from quayside.plans import calls, experiments, feeds, forecasting, instances, planning, tracks, waits
+from quayside.plans import backtests, calls, experiments, feeds, forecasting, instances, planning, tracks, waits
 from quayside.streaming import feed_snapshots
 
-_MODULES = [calls, instances, waits, experiments, feeds, planning, forecasting, tracks, feed_snapshots]
+_MODULES = [calls, instances, waits, experiments, feeds, planning, forecasting, backtests, tracks, feed_snapshots]
+
 
 def job(name: str):
     for m in _MODULES:

@@ -42,11 +42,14 @@ SCHEMAS: dict[str, StructType] = {
     "experiment_results": _schema(("Model", S), ("Stage", I), ("instance", S), *[(c, D) for c in INDICATORS]),
     "vessel_waits": _schema(("Model", S), ("instance", S), ("vessel", L), ("delta", D), ("wait", D), ("pta", D)),
     "track_points": _schema(("MMSI", L), ("LON", D), ("LAT", D), ("speed", D), ("report_time", T)),
+    "terminal_calls": _schema(
+        ("call_id", L), ("ARRIVED_SHIP_TYPE", S), ("ARRIVED_AGENT_NAME", S), ("DUE_LAST_PORT", S), ("IN_PORT_IMO_NO", S),
+        ("Length", D), ("Beam", D), ("GT", D), ("ARRIVED_ARRIVAL_TIME", T), ("DUE_ETA", T), ("ARRIVAL_DELAY", D),
+        ("DEPARTED_SERVICE_TIME", D),
+    ),
 }
 
 
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
