@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "quayside") -> SparkSession:
@@ -55,6 +55,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_work_dir(spark)}/{name}/run-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, name: str = "tables") -> DataFrame:
+    """``df`` written below the shared work folder and read back.
+
+    Like a checkpoint, this cuts the lineage and survives lost executors.  The size that
+    the planner then assumes is that of the files; a checkpoint keeps the estimate of the
+    plan behind it, which joins multiply, so that in a loop it grows without bound.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``quayside`` importable on Python workers (once per session).
 

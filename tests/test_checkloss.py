@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from quayside.operators.checkloss import box_qp, check_loss, fit_check_loss, fit_rows, score_check_loss
+from quayside.session import written
 
 
 def brute_force(Z, y, tau, lo, hi):
@@ -83,7 +84,7 @@ def test_spark_rounds_match_memory(spark):
     df = spark.createDataFrame(rows, "g string, x double, gt double, levels array<int>, y double")
     cases = ((0.5, True, 10**9), (0.8, False, 10**9), (0.5, True, 100))
     for tau, bounded, cells in cases:   # 100 cells: the groups with more rows run as Spark rounds
-        fit = fit_check_loss(df, ["g"], "y", ["x", "gt"], "levels", tau=tau, bounded=bounded, tol=1e-7,
+        fit = fit_check_loss(df, ["g"], "y", ["x", "gt"], "levels", tau=tau, bounded=bounded, tol=1e-7 if cells > 100 else 1e-5,
                              max_cells_in_task=cells)
         got = {r["g"]: r for r in fit.collect()}
         assert set(got) == {"big", "small", "one", None}
@@ -112,8 +113,18 @@ def test_spark_rounds_unbounded_quantile(spark):
     x = rng.normal(size=n) * 3
     y = 1.5 * x + rng.standard_t(3, size=n) * 2
     df = spark.createDataFrame([("g", float(a), float(b)) for a, b in zip(x, y)], "g string, x double, y double")
-    fit = fit_check_loss(df, ["g"], "y", ["x"], tau=0.8, tol=1e-7, max_cells_in_task=1).first()
+    fit = fit_check_loss(df, ["g"], "y", ["x"], tau=0.8, tol=1e-5, max_cells_in_task=1).first()
     _, loss, _ = fit_rows(np.column_stack([np.ones(n), x]), y, 0.8, np.full(2, -np.inf), np.full(2, np.inf), tol=1e-7)
     assert fit["loss"] == pytest.approx(loss, rel=2e-3)
     assert fit["loss"] <= brute_force(np.column_stack([np.ones(n), x]), y, 0.8, np.full(2, -np.inf),
                                       np.full(2, np.inf)) * (1 + 1e-2)
+
+
+def test_written_tables_keep_the_size_estimate(spark):
+    """Joining a table to itself again and again doubles a checkpoint's estimate, not a file's."""
+    df = written(spark.range(100).selectExpr("id", "id % 7 as v"))
+    sizes = []
+    for _ in range(30):
+        df = written(df.join(df.withColumnRenamed("v", "w"), "id").selectExpr("id", "v + w as v"))
+        sizes.append(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length())
+    assert max(sizes) - min(sizes) <= 1
