@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.common import text_of
@@ -10,6 +10,12 @@ from quayside.sources.tables import read_table
 
 RATIO = 0.05
 MIN_PAGES = 5
+#: What may stand around a line; the carriage return is the end of one in many texts.
+BLANKS = " \t\r\x0b\f"
+
+
+def trimmed(line: Column) -> Column:
+    return F.trim(line, F.lit(BLANKS))
 
 
 def drop_site_lines(
@@ -28,7 +34,7 @@ def drop_site_lines(
     as one short list and no page is cut into rows that must be put together again.
     """
     line_keys = F.transform(
-        F.filter(F.transform(F.split(text_of(text_col), "\n"), F.trim), lambda x: x != ""), lambda x: F.xxhash64(x)
+        F.filter(F.transform(F.split(text_of(text_col), "\n"), trimmed), lambda x: x != ""), lambda x: F.xxhash64(x)
     )
     keyed = pages.select(F.col(host_col).alias("host"), F.array_distinct(line_keys).alias("lines"))
     totals = keyed.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).withColumnRenamed("host", "total_host")
@@ -46,7 +52,7 @@ def drop_site_lines(
     joined = work.join(common, host.eqNullSafe(F.col("host")), "left")
     lines = F.split(text, "\n")
     stays = F.when(F.col("common").isNull(), lines).otherwise(
-        F.filter(lines, lambda x: ~F.array_contains(F.col("common"), F.xxhash64(F.trim(x))) | (F.trim(x) == ""))
+        F.filter(lines, lambda x: ~F.array_contains(F.col("common"), F.xxhash64(trimmed(x))) | (trimmed(x) == ""))
     )
     cleaned = joined.select("row", lines.alias("lines"), stays.alias("stays"))
     return cleaned.select(

@@ -59,6 +59,12 @@ def test_boilerplate_lines(spark):
     assert len(got) == 53 and got[9].size == "x"
 
 
+def test_blank_lines_stay_whatever_ends_a_line(spark):
+    pages = [(i, f"own {i}\r\n\r\n" + ("Menu\r\n" if i % 2 else "\tMenu\n") + f"more {i}", "site") for i in range(10)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_site_lines(table(spark, pages)).collect()}
+    assert got == {i: f"own {i}\r\n\r\nmore {i}" for i in range(10)}
+
+
 def test_a_line_on_seven_of_a_hundred_pages_is_boilerplate(spark):
     pages = [(i, f"own {i}" + ("\nMenu" if i < 7 else "") + ("\nrare" if i >= 95 else ""), "site") for i in range(100)]
     got = {r.doc_id: r.text for r in line_dedup.drop_site_lines(table(spark, pages)).collect()}
