@@ -73,7 +73,8 @@ def passages(codes: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     if n <= 0:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
     wide = codes.astype(np.uint64)
-    least = sum(wide[j:len(wide) - SHINGLE + 1 + j] * (ODD * np.uint64(2 * j + 1) | np.uint64(1)) for j in range(SHINGLE))
+    factors = mixed(np.arange(1, SHINGLE + 1, dtype=np.uint64) * ODD) | np.uint64(1)
+    least = sum(wide[j:len(wide) - SHINGLE + 1 + j] * factors[j] for j in range(SHINGLE))
     least, width = mixed(mixed(least)) >> np.uint64(16), 1  # 48 bits tell anchors apart, and shuffle as six bytes
     while width < grams:
         step = min(width, grams - width)
