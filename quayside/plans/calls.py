@@ -119,8 +119,12 @@ def approx_port_delay_quantiles(spark: SparkSession, folder: str, accuracy: int
                     F.col("_q")[2].alias("p90"))
 
 
-def port_delay_interval(spark: SparkSession, folder: str, min_radius: float = 0.0) -> DataFrame:
+def port_delay_interval(spark: SparkSession, folder: str, min_radius: float = 0.0, power: float = 2.0) -> DataFrame:
+    """Smallest interval of each origin port's delays; lower powers heed outliers less."""
     calls = read_table(spark, folder, "port_calls").where(F.col("DUE_LAST_PORT").isNotNull())
+    if power != 2:
+        found = uncertainty.power_interval(calls, ["DUE_LAST_PORT"], "ARRIVAL_DELAY", power)
+        return found.select("DUE_LAST_PORT", "centre", F.greatest("radius", F.lit(float(min_radius))).alias("radius"), "n")
     return uncertainty.interval(calls, ["DUE_LAST_PORT"], "ARRIVAL_DELAY", min_radius).select(
         "DUE_LAST_PORT", "centre", "radius", "n"
     )

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from quayside.plans import backtests, calls, experiments, feeds, forecasting, instances, planning, tracks, waits
-from quayside.streaming import feed_snapshots
+from quayside.plans import backtests, calls, experiments, feeds, forecasting, instances, planning, port_days, tracks, waits
+from quayside.streaming import feed_snapshots, status_board
 
-_MODULES = [calls, instances, waits, experiments, feeds, planning, forecasting, backtests, tracks, feed_snapshots]
+_MODULES = [calls, instances, waits, experiments, feeds, planning, forecasting, backtests, tracks, port_days, feed_snapshots, status_board]
 
 
 def job(name: str):
