@@ -65,13 +65,12 @@ def read_zip_members(spark: SparkSession, path: str, glob: str = "*.zip") -> Dat
 def read_daily_files(spark: SparkSession, path: str, months: list[str] | None = None,
                      schema: StructType | None = None) -> DataFrame:
     """Scan ``YYYY-MM-DD.csv`` files, adding the date taken from each file name as ``day``;
-    ``months`` ('YYYY-MM') keeps only those months."""
+    ``months`` ('YYYY-MM') keeps only those months, whose files alone are opened."""
     df = read_csv_table(spark, path, schema).withColumn("_file", F.col("_metadata.file_name"))
     df = df.withColumn("day", F.try_to_date(F.regexp_extract("_file", r"(\d{4}-\d{2}-\d{2})\.csv$", 1), "yyyy-MM-dd"))
-    df = df.where(F.col("day").isNotNull()).drop("_file")
     if months:
-        df = df.where(F.date_format("day", "yyyy-MM").isin(months))
-    return df
+        df = df.where(F.substring("_file", -14, 7).isin(months))
+    return df.where(F.col("day").isNotNull()).drop("_file")
 
 
 def union_snapshots(*dfs: DataFrame) -> DataFrame:

@@ -31,6 +31,16 @@ def test_csv_and_daily_files(spark):
     assert [str(r["day"]) for r in days] == ["2025-02-03"]
 
 
+def test_files_of_other_months_stay_closed(spark):
+    folder = tempfile.mkdtemp(prefix="daily-src-")
+    for day in ("2025-01-01", "2025-02-03"):
+        with open(os.path.join(folder, f"{day}.csv"), "w") as fh:
+            fh.write("x\n1\n")
+    days = read_daily_files(spark, folder, months=["2025-02"])
+    os.remove(os.path.join(folder, "2025-01-01.csv"))  # opening it would fail from here on
+    assert [str(r["day"]) for r in days.collect()] == ["2025-02-03"]
+
+
 def test_union_snapshots_aligns_by_name(spark):
     a = spark.createDataFrame([(1, "x")], "k int, a string")
     b = spark.createDataFrame([("y", 2)], "b string, k int")
