@@ -3,11 +3,14 @@ solver against its optimality conditions, and the Spark rounds against the in-me
 rounds on groups with odd shapes."""
 
 import itertools
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from quayside.operators.checkloss import box_qp, check_loss, fit_check_loss, fit_rows, score_check_loss
+from quayside.operators.checkloss import (
+    box_qp, check_loss, fit_check_loss, fit_rows, fit_sparse, score_check_loss, solve_round, solve_strip,
+)
 from quayside.session import written
 
 
@@ -128,3 +131,34 @@ def test_written_tables_keep_the_size_estimate(spark):
         df = written(df.join(df.withColumnRenamed("v", "w"), "id").selectExpr("id", "v + w as v"))
         sizes.append(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length())
     assert max(sizes) - min(sizes) <= 1
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_strip_solution_equals_that_of_the_square_matrix(seed):
+    rng = np.random.default_rng(seed)
+    n, few, levels = 60, 3, 12
+    Z = np.column_stack([np.ones(n), rng.normal(size=(n, few)), np.eye(levels + 1)[rng.integers(0, levels + 1, n)][:, 1:]])
+    w = rng.random(n) + 0.1
+    G, c = (Z.T * w) @ Z, Z.T @ (w * rng.normal(size=n) * 3)
+    p, k = G.shape[0], 1 + few
+    lo, hi = (np.zeros(p), np.r_[np.inf, np.ones(p - 1)]) if seed % 2 else (np.full(p, -np.inf), np.full(p, np.inf))
+    got = solve_strip(G[:k], np.diag(G)[k:], c, lo, hi, np.zeros(p))
+    assert got == pytest.approx(solve_round(G, c, lo, hi, np.zeros(p)), abs=1e-7)
+
+
+def test_fit_of_many_levels_needs_no_square_matrix():
+    """Sums between 8,000 levels would be 512 MB a round."""
+    rng = np.random.default_rng(3)
+    n, levels = 20_000, 8_000
+    level = rng.integers(0, levels, n)
+    y = rng.normal(size=levels)[level] + rng.standard_t(3, n)
+    ri, ci = np.repeat(np.arange(n), 2), np.column_stack([np.zeros(n, int), 1 + level]).ravel()
+    tracemalloc.start()
+    free = np.full(levels + 1, np.inf)
+    _, loss, _ = fit_sparse(ri, ci, np.ones(2 * n), y, levels + 1, 0.5, -free, free)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    order = np.argsort(level)
+    groups = np.split(y[order], np.flatnonzero(np.diff(level[order])) + 1)
+    assert loss == pytest.approx(sum(np.abs(g - np.median(g)).sum() / 2 for g in groups), rel=1e-3)
