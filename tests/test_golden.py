@@ -2,7 +2,9 @@
 
 import datetime as dt
 import math
+import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +92,19 @@ def test_same_day_and_trailing_hour_history(spark):
     assert [got[i]["past_1hour_mean"] for i in (1, 2, 3, 4)] == [0.0, 1.0, 1.0, 4.0]
 
 
+def test_history_of_a_busy_day(spark):
+    n = 60_000
+    df = spark.range(n).selectExpr("id", "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, id) t", "double(id * 7919 % 60013) v")
+    start = time.monotonic()
+    got = {r["id"]: r for r in delay_history(df, "id", "t", "v").collect()}
+    assert time.monotonic() - start < 60
+    values = np.array([i * 7919 % 60013 for i in range(n)], dtype=float)
+    for i in (1, 2, 3601, 30_000, n - 1):
+        for column, begin in (("currentday", 0), ("past_1hour", max(i - 3600, 0)), ("past_2hour", max(i - 7200, 0))):
+            assert got[i][f"{column}_median"] == np.median(values[begin:i])
+            assert got[i][f"{column}_mean"] == pytest.approx(values[begin:i].mean())
+
+
 def test_vincenty_reference_distance(spark):
     # Flinders Peak to Buninyong, the classic test pair of Vincenty's paper: 54 972.271 m
     def dms(d, m, s):
