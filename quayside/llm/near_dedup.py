@@ -20,10 +20,6 @@ BANDS, ROWS = 20, 5
 SKETCH = 1024
 #: Members of a bucket that one task compares with all others.
 DEAL = 1000
-#: Members up to which all pairs of a bucket are compared in the end.
-SMALL = 1000
-#: Rounds without a new link after which no more leaders are tried.
-DRY = 2
 
 SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -181,29 +177,34 @@ def sketches(texts: DataFrame) -> DataFrame:
     return texts.select("node", "text").mapInArrow(sketch, "node long, bits array<long>")
 
 
-def close_pairs(members: DataFrame, texts: DataFrame, similarity: float, most: int) -> DataFrame:
+def close_pairs(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a``, ``b`` of different roots in one bucket whose sketches allow ``similarity``.
 
     ``members`` has ``key``, ``node`` and ``root``.  Bits differ with half the probability
     that coordinates do.  The limit lies 4.5 standard deviations above what pairs of just
     that similarity have, so about one in 100,000 of these is lost and none well above it.
-    A pair comes from the first bucket that it shares.  Buckets of over ``most`` members are
-    left out; large ones are dealt over tasks.
+    A pair comes from the first bucket that it shares.  One of two different roots is not
+    the most frequent root of the bucket, so only members outside that largest class are
+    compared with all others; where there are many, they are dealt over tasks.
     """
-    mixed_up = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-    left = written(members.join(mixed_up.where(f"low < high and n <= {most}").select("key", F.expr(f"(n - 1) div {DEAL} + 1").alias("deals")), "key"))
+    sizes = members.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
+    largest = F.max(F.struct("n", "root")).alias("largest")
+    mixed_up = sizes.groupBy("key").agg(F.sum("n").alias("n"), largest).where("n > largest.n").select(
+        "key", F.col("largest.root").alias("most"), F.expr(f"(n - largest.n - 1) div {DEAL} + 1").alias("deals"))
+    left = written(members.join(mixed_up, "key"))
     buckets = left.groupBy("node").agg(F.collect_list("key").alias("keys"))
     known = left.join(written(sketches(texts.join(buckets, "node", "left_semi")).join(buckets, "node")), "node")
     own = lambda c: [F.col(x).alias(f"{c}_{x}") for x in ("root", "bits", "keys")]
-    one = known.select("key", F.pmod(F.xxhash64("node"), "deals").alias("deal"), F.col("node").alias("a"), *own("a"))
+    one = known.where("root != most").select("key", F.pmod(F.xxhash64("node"), "deals").alias("deal"), F.col("node").alias("a"), "most", *own("a"))
     other = known.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("deals") - 1)).alias("deal"), F.col("node").alias("b"), *own("b"))
     differ = sum((F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i])) for i in range(SKETCH // 64)), F.lit(0))
     rate = (1 - similarity) / 2
     limit = int(SKETCH * rate + 4.5 * np.sqrt(SKETCH * rate * (1 - rate)))
     one, other = one.alias("one"), other.alias("other")
     same = (F.col("one.key") == F.col("other.key")) & (F.col("one.deal") == F.col("other.deal"))
+    once = (F.col("a_root") != F.col("b_root")) & ((F.col("b_root") == F.col("most")) | (F.col("a") < F.col("b")))
     first = F.array_min(F.array_intersect("a_keys", "b_keys")) == F.col("one.key")
-    return one.join(other, same & (F.col("a") < F.col("b")) & (F.col("a_root") != F.col("b_root")) & (differ <= limit) & first).select("a", "b")
+    return one.join(other, same & once & (differ <= limit) & first).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -229,7 +230,6 @@ def components(links: DataFrame) -> DataFrame:
 
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY,
-    exhaustive: bool = False,
 ) -> DataFrame:
     """``id``, ``class_id``, ``class_size``, ``text_key`` and ``class_key`` of every row.
 
@@ -240,10 +240,9 @@ def near_duplicates(
     Texts that agree in a band share a bucket.  Rather than every pair of a bucket, each
     text is checked against one leader per round: at first the text that shares most
     buckets, then others by turns, never the same twice.  Buckets that hold a single class
-    drop out.  The rounds end when ``DRY`` of them in a row found no new link.  All pairs
-    of different classes that are then left in a bucket of up to ``SMALL`` members compare
-    their sketches, and those that may be similar enough are checked as well;
-    ``exhaustive`` does so in all buckets, at a cost that grows with their square.
+    drop out.  The rounds end when one found no new link.  All pairs of different classes
+    that are then left in a bucket, however large, compare their sketches, and those that
+    may be similar enough are checked as well.
 
     A null text is empty.  Texts without words are in a class only with equal ones.  Null
     ids count as the smallest.  Rows that repeat an id are all counted.
@@ -268,10 +267,10 @@ def near_duplicates(
         .join(wanted, ["id", *same]).select("node", F.col("text").cast("binary").alias("text")).dropDuplicates(["node"])
     )
 
-    links, roots, tried, number, dry = None, None, None, 0, 0
+    links, roots, tried, number = None, None, None, 0
     place = lambda rows, roots: rows.withColumn("root", F.col("node")) if roots is None else (
         rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    while dry < DRY:
+    while True:
         placed = place(members, roots)
         rank = F.xxhash64("node", F.lit(number)) if number else F.col("weight")
         leader = F.max(F.struct(rank.alias("rank"), "node", "root")).alias("leader")
@@ -288,13 +287,14 @@ def near_duplicates(
         tried = pairs if tried is None else tried.unionByName(pairs)
         ordered = pairs.select(F.least("node", "with").alias("a"), F.greatest("node", "with").alias("b")).distinct()
         found = written(linked(ordered, candidates, similarity))
-        number, dry = number + 1, dry + 1
-        if not found.isEmpty():
-            links, dry = found if links is None else links.unionByName(found), 0
-            roots = components(links)
+        if found.isEmpty():
+            break
+        number += 1
+        links = found if links is None else links.unionByName(found)
+        roots = components(links)
 
     rest = place(members.select("key", "node"), roots)
-    found = written(linked(close_pairs(rest, candidates, similarity, 1 << 62 if exhaustive else SMALL), candidates, similarity))
+    found = written(linked(close_pairs(rest, candidates, similarity), candidates, similarity))
     if not found.isEmpty():
         links = found if links is None else links.unionByName(found)
         roots = components(links)

@@ -125,3 +125,15 @@ def test_link_between_texts_that_never_lead_a_bucket(spark):
     assert near == [(0, 120)]
     got = {r.id: r.class_id for r in near_dedup.near_duplicates(table(spark, [(i, t, "s") for i, t in enumerate(texts)])).collect()}
     assert got == {i: i % 120 for i in range(121)}
+
+
+def test_large_bucket_loses_no_pair(spark):
+    # 1,500 made-up texts share one bucket: 1,200 of one class, the others alone
+    rng = random.Random(3)
+    texts = [[f"w{rng.randrange(10_000)}" for _ in range(60)] for _ in range(1500)]
+    texts[1300], texts[1400] = texts[7] + ["end"], texts[1450] + ["end"]
+    texts[9] = texts[8] + ["end"]
+    nodes = spark.createDataFrame([(i, " ".join(t).encode()) for i, t in enumerate(texts)], "node long, text binary")
+    members = nodes.selectExpr("1L key", "node", "if(node < 1200, 0L, node) root")
+    got = near_dedup.close_pairs(members, nodes, 0.8).collect()
+    assert sorted((r.a, r.b) for r in got) == [(7, 1300), (1400, 1450)]
