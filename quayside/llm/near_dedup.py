@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ BANDS, ROWS = 20, 5
 SKETCH = 1024
 #: Members of a bucket that one task compares with all others.
 DEAL = 1000
+#: Bytes of text that a task takes in hand at once; its arrays take about fifty times as much.
+PART = 1 << 18
 
 SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -129,12 +132,21 @@ def similarities(left: list[bytes], right: list[bytes]) -> np.ndarray:
     return both / np.maximum(n + m - both, 1)
 
 
+def parts(batch: pa.RecordBatch, *columns: str, most: int = 200) -> Iterator[pa.RecordBatch]:
+    """Slices of up to ``most`` rows whose texts in ``columns`` have about ``PART`` bytes, or
+    of one longer text."""
+    ends = np.cumsum(sum(pc.binary_length(batch[c]).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns))
+    cuts = (np.flatnonzero(np.diff(ends // PART)) + 1).tolist()
+    for begin, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+        for at in range(begin, end, most):
+            yield batch.slice(at, min(most, end - at))
+
+
 def signed(rows: DataFrame) -> DataFrame:
     """``id``, ``size``, ``hash`` and band ``keys`` of ``id``, ``text``; no words, no keys."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
+            for part in parts(batch, "text"):
                 cells, lengths = shingle_cells(part["text"].to_pylist())
                 keys = band_keys(dart_signatures(cells, lengths))[lengths > 0]
                 ends = np.concatenate([[0], np.cumsum((lengths > 0) * BANDS)]).astype(np.int32)
@@ -151,8 +163,7 @@ def linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a``, ``b`` whose texts are at least so similar."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
+            for part in parts(batch, "left", "right"):
                 near = similarities(part["left"].to_pylist(), part["right"].to_pylist()) >= similarity
                 yield part.select(["a", "b"]).filter(pa.array(near))
 
@@ -167,8 +178,7 @@ def sketches(texts: DataFrame) -> DataFrame:
     """``node`` and one bit of each of ``SKETCH`` coordinates of ``node``, ``text``."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
+            for part in parts(batch, "text", most=50):
                 signs = dart_signatures(*shingle_cells(part["text"].to_pylist()), k=SKETCH)
                 bits = np.packbits((signs >> np.uint64(63)).astype(np.uint8), axis=1).view(np.int64)
                 ends = np.arange(0, bits.size + 1, SKETCH // 64, dtype=np.int32)

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,3 +138,12 @@ def test_large_bucket_loses_no_pair(spark):
     members = nodes.selectExpr("1L key", "node", "if(node < 1200, 0L, node) root")
     got = near_dedup.close_pairs(members, nodes, 0.8).collect()
     assert sorted((r.a, r.b) for r in got) == [(7, 1300), (1400, 1450)]
+
+
+def test_long_texts_are_taken_in_hand_one_by_one():
+    texts = [b"a" * n for n in (10, near_dedup.PART, 3 * near_dedup.PART, 5, 5, 5)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    got = [part["text"].to_pylist() for part in near_dedup.parts(batch, "text", most=2)]
+    assert sum(got, []) == texts and len(got) > 3
+    assert all(len(part) <= 2 and sum(map(len, part[1:])) <= near_dedup.PART for part in got)
+    assert list(near_dedup.parts(batch.slice(0, 0), "text")) == []
