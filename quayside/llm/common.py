@@ -1,7 +1,13 @@
-"""What the text operators share: the definition of a word and saved intermediate tables."""
+"""What the text operators share: the definition of a word, saved intermediate tables and
+batches cut by the size of their texts."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +17,8 @@ from quayside.session import shared_work_dir
 #: and carriage return.
 SPACE = r"\x20\x09-\x0D"
 WORD = rf"[^{SPACE}]+"
+#: Bytes of text that a task takes in hand at once; its arrays take about fifty times as much.
+PART = 1 << 18
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -27,3 +35,13 @@ def text_of(column: str) -> Column:
 
 def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
+
+
+def parts(batch: pa.RecordBatch, *columns: str, most: int = 200) -> Iterator[pa.RecordBatch]:
+    """Slices of up to ``most`` rows whose texts in ``columns`` have about ``PART`` bytes, or
+    of one longer text."""
+    ends = np.cumsum(sum(pc.binary_length(batch[c]).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns))
+    cuts = (np.flatnonzero(np.diff(ends // PART)) + 1).tolist()
+    for begin, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+        for at in range(begin, end, most):
+            yield batch.slice(at, min(most, end - at))

@@ -7,13 +7,15 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.common import saved, text_of
+from quayside.llm.common import parts, saved, text_of
 from quayside.session import ship_package
 from quayside.sources.tables import read_table
 
@@ -26,6 +28,8 @@ HEAD_WORDS = 160_000
 CLASSES = 7
 #: Words' worth of weight that a text's expected words have against those it has used.
 CONCENTRATION = 1600.0
+#: Uses of a word in one text whose weights are multiplied one by one.
+FEW = 6
 #: Words that a worker counts or segments at a time.
 CHUNK = 5_000
 END = b"\n"
@@ -139,9 +143,13 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
 
 def used_again(expected: np.ndarray, times: np.ndarray) -> np.ndarray:
     """Log-weight of each row's word, used ``times`` times, each use making the next more likely."""
-    out, again = np.log(expected), np.flatnonzero(times > 1)
-    x = expected[again]
-    out[again] = log_gamma(x + times[again, None]) - log_gamma(x)
+    product, often = expected.copy(), np.flatnonzero(times > FEW)
+    for i in range(1, FEW):
+        more = np.flatnonzero(times > i)
+        product[more] *= expected[more] + i
+    out = np.log(product)
+    x = expected[often]
+    out[often] = log_gamma(x + times[often, None]) - log_gamma(x)
     return out
 
 
@@ -198,9 +206,9 @@ def word_counts(docs: DataFrame, classes: int) -> DataFrame:
 
 
 def matrix(column: pa.Array, width: int) -> np.ndarray:
-    """An array column as rows; nulls as zeros."""
+    """An array column as rows; nulls and empty arrays as zeros."""
     out = np.zeros((len(column), width))
-    out[column.is_valid().to_numpy(zero_copy_only=False)] = column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    out[pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False) > 0] = column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
     return out
 
 
@@ -280,7 +288,7 @@ def text_likelihoods(
         discount, np.where(words > 0, discount * types / np.maximum(words, 1), 1.0), fit_pieces(counts, kinds, vocabulary),
     )
 
-    total = F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x)
+    total = sum((F.col("counts")[k] for k in range(kinds)), F.lit(0))
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counted = matrix(batch["counts"], kinds)
@@ -290,7 +298,7 @@ def text_likelihoods(
                 [batch["word"], pa.array(counted.sum(axis=1)), pa.ListArray.from_arrays(ends, p.ravel())], names=["word", "n", "p"])
 
     head = (
-        counts.orderBy(total.desc(), "word").limit(HEAD_WORDS).repartition(docs.sparkSession.sparkContext.defaultParallelism)
+        counts.withColumn("n", total).orderBy(F.desc("n"), "word").limit(HEAD_WORDS).repartition(docs.sparkSession.sparkContext.defaultParallelism)
         .mapInArrow(expect, "word binary, n double, p array<double>").toArrow()
     )
     head_words = head["word"].to_pylist()
@@ -305,48 +313,46 @@ def scored(
     """Score ``rows``: words of ``head`` (words, counts, probabilities) at once, the others
     after a join with ``counts``."""
     kinds = len(model.share)
-    schema = "id long, text_key long, copies long, tokens long, known long, base double, logs array<double>"
-
-    def arrays(logs: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(np.arange(0, logs.size + 1, kinds, dtype=np.int32), logs.ravel())
+    added = ["copies", "tokens", "known", "base", *(f"log_{k}" for k in range(kinds))]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, seen, p = head
-        place = {w: i for i, w in enumerate(words)}
+        place, expected, base = {w: i for i, w in enumerate(words)}, CONCENTRATION * p, model.base(seen)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                used = [Counter(t.as_py().lower().split()) for t in part["text"]]
-                rest = [(i, w, n) for i, c in enumerate(used) for w, n in c.items() if w not in place]
-                own = [(i, place[w], n) for i, c in enumerate(used) for w, n in c.items() if w in place]
-                doc, at, n = np.array(own, dtype=np.int64).reshape(-1, 3).T
-                size = np.array([c.total() for c in used])
-                logs = np.zeros((len(used), kinds))
-                weight = used_again(CONCENTRATION * p[at], n)
+            for part in parts(batch, "text", most=500):
+                texts = [t.lower().split() for t in part["text"].to_pylist()]
+                size = np.array([len(t) for t in texts])
+                every, of = list(chain.from_iterable(texts)), np.repeat(np.arange(len(texts)), size)
+                at = np.fromiter(map(place.get, every, repeat(-1)), dtype=np.int64, count=len(every))
+                other = np.flatnonzero(at < 0)
+                rest = Counter(zip(of[other].tolist(), [every[i] for i in other.tolist()]))
+                both, n = np.unique((of * len(words) + at)[at >= 0], return_counts=True)
+                doc, at = np.divmod(both, max(len(words), 1))
+                weight = used_again(expected[at], n)
+                sums = np.empty((len(texts), len(added)))
+                sums[:, 0], sums[:, 1] = 1, size + 1
+                sums[:, 2] = np.bincount(doc, weights=n, minlength=len(texts)) + (model.texts > 0)
+                sums[:, 3] = np.bincount(doc, weights=n * base[at], minlength=len(texts)) + model.base(np.array(model.texts))
                 for k in range(kinds):
-                    logs[:, k] = np.bincount(doc, weights=weight[:, k], minlength=len(used))
-                logs += (log_gamma(np.array([CONCENTRATION])) - log_gamma(CONCENTRATION + size))[:, None]
-                base = np.bincount(doc, weights=n * model.base(seen[at]), minlength=len(used)) + model.base(np.array(model.texts))
-                known = np.bincount(doc, weights=n, minlength=len(used)).astype(np.int64) + int(model.texts > 0)
+                    sums[:, 4 + k] = np.bincount(doc, weights=weight[:, k], minlength=len(texts))
+                sums[:, 4:] += (log_gamma(np.array([CONCENTRATION])) - log_gamma(CONCENTRATION + size))[:, None]
                 # no word begins with a space, so these rows meet no counts and spread evenly
                 alone = [b" %d %d" % pair for pair in zip(part["id"].fill_null(-1).to_pylist(), part["text_key"].to_pylist())]
-                one = np.ones(len(used), dtype=np.int64)
-                names = ["id", "text_key", "copies", "tokens", "known", "base", "logs", "word", "n"]
+                names, ends = ["id", "text_key", "word", "n", "sums"], np.arange(0, sums.size + 1, len(added), dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], part["text_key"], pa.array(one), pa.array(size + 1), pa.array(known), pa.array(base), arrays(logs),
-                     pa.array(alone, pa.binary()), pa.array(0 * one)], names=names)
+                    [part["id"], part["text_key"], pa.array(alone, pa.binary()), pa.array(np.zeros(len(texts), dtype=np.int64)),
+                     pa.ListArray.from_arrays(ends, sums.ravel())], names=names)
                 if rest:
-                    doc, word, n = zip(*rest)
-                    doc, zero = pa.array(doc), np.zeros(len(rest), dtype=np.int64)
+                    doc, word = zip(*rest)
+                    doc = pa.array(doc)
+                    none = pa.ListArray.from_arrays(np.zeros(len(rest) + 1, dtype=np.int32), pa.array([], pa.float64()))
                     yield pa.RecordBatch.from_arrays(
-                        [part["id"].take(doc), part["text_key"].take(doc), pa.array(zero), pa.array(zero), pa.array(zero),
-                         pa.array(zero.astype(float)), pa.nulls(len(rest), pa.list_(pa.float64())), pa.array(word, pa.binary()), pa.array(n)],
+                        [part["id"].take(doc), part["text_key"].take(doc), pa.array(word, pa.binary()), pa.array(list(rest.values())), none],
                         names=names)
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = batch["n"].to_numpy()
-            logs, base, known = matrix(batch["logs"], kinds), batch["base"].to_numpy().copy(), batch["known"].to_numpy().copy()
+            n, sums = batch["n"].to_numpy(), matrix(batch["sums"], len(added))
             new = np.flatnonzero(n)
             if len(new):
                 counted = matrix(batch["counts"], kinds)[new]
@@ -354,17 +360,17 @@ def scored(
                 of = np.array([number.setdefault(w, len(number)) for w in batch["word"].take(pa.array(new)).to_pylist()])
                 _, first = np.unique(of, return_index=True)
                 p = model.expected(list(number), counted[first], piece_trie(vocabulary))
-                logs[new] = used_again(CONCENTRATION * p[of], n[new])
                 seen = counted.sum(axis=1)
-                base[new], known[new] = n[new] * model.base(seen), n[new] * (seen > 0)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in ("id", "text_key", "copies", "tokens")), pa.array(known), pa.array(base), arrays(logs)],
-                names=["id", "text_key", "copies", "tokens", "known", "base", "logs"])
-
-    found = rows.select("id", "text_key", "text").mapInArrow(read, f"{schema}, word binary, n long").join(counts, "word", "left")
-    parts = found.select("id", "text_key", "copies", "tokens", "known", "base", "logs", "n", "word", "counts").mapInArrow(complete, schema)
-    added = [F.sum(c).alias(c) for c in ("copies", "tokens", "known", "base")]
-    whole = parts.groupBy("id", "text_key").agg(*added, *[F.sum(F.col("logs")[k]).alias(f"log_{k}") for k in range(kinds)])
+                sums[new, 2], sums[new, 3] = n[new] * (seen > 0), n[new] * model.base(seen)
+                sums[new, 4:] = used_again(CONCENTRATION * p[of], n[new])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["text_key"], *map(pa.array, sums.T.copy())], names=["id", "text_key", *added])
+
+    schema = "id long, text_key long"
+    found = rows.select("id", "text_key", "text").mapInArrow(read, f"{schema}, word binary, n long, sums array<double>").join(counts, "word", "left")
+    # Spark hands a run of null arrays to Python in quadratic time, empty ones in linear time
+    met = F.coalesce("counts", F.array().cast("array<long>")).alias("counts")
+    completed = found.select("id", "text_key", "n", "sums", "word", met).mapInArrow(complete, ", ".join([schema, *(f"{c} double" for c in added)]))
+    whole = completed.groupBy("id", "text_key").agg(*[F.sum(c).alias(c) for c in added])
     end = (model.texts + 1) / (model.tokens + 2)
     by_class = [F.col(f"log_{k}") / F.col("copies") + float(np.log(model.share[k])) for k in range(kinds)]
     top = F.greatest(*by_class) if kinds > 1 else by_class[0]

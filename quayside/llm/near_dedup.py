@@ -6,11 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.common import text_of
+from quayside.llm.common import PART, parts, text_of
 from quayside.session import ship_package, written
 from quayside.sources.tables import read_table
 
@@ -21,8 +20,6 @@ BANDS, ROWS = 20, 5
 SKETCH = 1024
 #: Members of a bucket that one task compares with all others.
 DEAL = 1000
-#: Bytes of text that a task takes in hand at once; its arrays take about fifty times as much.
-PART = 1 << 18
 
 SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -132,16 +129,6 @@ def similarities(left: list[bytes], right: list[bytes]) -> np.ndarray:
     return both / np.maximum(n + m - both, 1)
 
 
-def parts(batch: pa.RecordBatch, *columns: str, most: int = 200) -> Iterator[pa.RecordBatch]:
-    """Slices of up to ``most`` rows whose texts in ``columns`` have about ``PART`` bytes, or
-    of one longer text."""
-    ends = np.cumsum(sum(pc.binary_length(batch[c]).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns))
-    cuts = (np.flatnonzero(np.diff(ends // PART)) + 1).tolist()
-    for begin, end in zip([0, *cuts], [*cuts, batch.num_rows]):
-        for at in range(begin, end, most):
-            yield batch.slice(at, min(most, end - at))
-
-
 def signed(rows: DataFrame) -> DataFrame:
     """``id``, ``size``, ``hash`` and band ``keys`` of ``id``, ``text``; no words, no keys."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

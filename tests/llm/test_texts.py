@@ -168,6 +168,29 @@ def test_likelihoods_of_odd_texts(spark):
     assert got[101].base_score == pytest.approx(3 * math.log10(31 / (240 + 11 + 1)), rel=1e-9)
 
 
+def test_rare_words_count_alike_wherever_they_are_scored(spark, monkeypatch):
+    rows = [(i, f"some words w{i} v{i % 7} v{i % 7}", "en", i % 3 > 0) for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, training boolean")
+    want = {r.id: r for r in likelihood.text_likelihoods(df, "training").collect()}
+    given, map_in_arrow = [], type(df).mapInArrow
+    monkeypatch.setattr(likelihood, "HEAD_WORDS", 2)
+    monkeypatch.setattr(type(df), "mapInArrow", lambda df, *rest: given.append(df) or map_in_arrow(df, *rest))
+    got = likelihood.text_likelihoods(df, "training").collect()
+    assert len(got) == 60
+    for r in got:
+        assert r.n_known == want[r.id].n_known and r.score == pytest.approx(want[r.id].score, rel=1e-9)
+    # Spark takes quadratic time to hand a run of null arrays to Python
+    words = given[-1]
+    lists = [c for c, t in words.dtypes if t.startswith("array")]
+    assert words.where("n > 0").count() > 60 and words.where(" or ".join(f"{c} is null" for c in lists)).isEmpty()
+
+
+def test_uses_of_a_word_weigh_as_their_product():
+    x, times = np.array([[0.3, 1600.0], [1e-300, 2.0], [5.0, 0.01]]), np.array([1, 3, 40])
+    want = [[sum(math.log(v + i) for i in range(n)) for v in row] for row, n in zip(x, times)]
+    assert np.allclose(likelihood.used_again(x, times), want, rtol=1e-8)
+
+
 def test_neighbours_reach_brute_force(spark):
     rng = np.random.default_rng(8)
     x = rng.normal(size=(2000, 16))
