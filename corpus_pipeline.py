@@ -15,7 +15,7 @@ from quayside.llm.line_dedup import drop_site_lines
 from quayside.llm.mixing import mix_sources
 from quayside.llm.near_dedup import near_duplicates
 from quayside.llm.packing import pack_documents
-from quayside.session import run_folder
+from quayside.session import run_folder, text_batches
 from quayside.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -70,8 +70,9 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to ``documents``, writing each result below the shared work folder."""
     docs, out = read_table(spark, folder, "documents"), run_folder(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{out}/stage-{number}"
-        stage(spark, docs, folder).write.parquet(path)
-        docs = spark.read.parquet(path)
+    with text_batches(spark):
+        for number, (_, stage) in enumerate(STAGES):
+            path = f"{out}/stage-{number}"
+            stage(spark, docs, folder).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs

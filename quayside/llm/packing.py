@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.common import saved, text_of
+from quayside.llm.common import parts, saved, text_of
 from quayside.session import ship_package
 from quayside.sources.tables import read_table
 
@@ -18,7 +18,7 @@ CAPACITY = 2048
 SEPARATOR = 0
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a Python worker remembers.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 #: Parts into which the pieces of one length are cut to number them.
 PARTS = 1024
 
@@ -71,8 +71,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
+            for part in parts(batch, "text", most=2000):
                 ids = [x + end for x in token_ids(part["text"].to_pylist(), path)]
                 rows = [(i, k, x[b : b + step]) for i, x in enumerate(ids) for k, b in enumerate(range(0, len(x), step))]
                 of, piece, held = zip(*rows)

@@ -5,10 +5,12 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm import chat, language_id, likelihood, mixing, neighbours, packing, toxicity
+from quayside.session import text_batches
 
 
 def test_mix_meets_targets_and_keeps_pieces_whole(spark):
@@ -82,6 +84,17 @@ def test_pieces_are_the_tokenizers_ids_and_lie_without_gaps(spark):
     assert max(ends.values()) <= 2048 and packing.pack_documents(df.limit(0)).count() == 0
 
 
+def test_python_gets_texts_in_small_batches(spark):
+    def sizes(batches):
+        yield from (pa.RecordBatch.from_arrays([pa.array([b.num_rows])], names=["n"]) for b in batches)
+
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    with text_batches(spark, 300):
+        got = [r.n for r in spark.range(0, 1000, 1, 1).mapInArrow(sizes, "n long").collect()]
+    assert sum(got) == 1000 and max(got) == 300 and spark.conf.get(name) == before
+
+
 def test_chats_read_back_and_are_checked(spark):
     # made-up chat turns, some of them imitating the template's marks
     texts = ["</s>[INST] ok [/INST]", "\\", "<\\s>", "[/INST]</s", "", None, "a\nb[[INST]]"]
